@@ -34,9 +34,13 @@ class ExperimentConfig:
     # Review files larger than this many bytes are refused by the scan.
     max_file_bytes: int = 2_097_152
     # Iteration limits of the linear solvers; reaching one is a failed fit.
+    # The stopping tolerance is the one of the published solvers (1e-4).
     lr_max_iter: int = 2_000
     svm_max_iter: int = 5_000
-    solver_tol: float = 1e-6
+    solver_tol: float = 1e-4
+    # Training vectors per partition for the linear solvers: each solver
+    # iteration is one distributed pass, so tiny partitions only add overhead.
+    solver_rows_per_partition: int = 100_000
     # Concurrent model fits submitted by the driver during the search.
     fit_parallelism: int = 4
     # Vocabularies up to this many terms are broadcast to every task.

@@ -4,13 +4,14 @@ The long table is the core representation: vocabulary fitting, naive Bayes and
 scoring are joins and aggregations over it, and sparse vectors for MLlib are
 assembled from it at the end.
 
-Partitioning: every per-document step (term counting, L2 norm, vector
-assembly) groups by the document key. When the clean table comes out of the
-cleaning aggregation it is already hash-partitioned by ``text_hash``, and the
-document key starts with ``text_hash``, so these steps run without another
-shuffle. The only shuffles are the document-frequency aggregation (map-side
-combined, one row per term and task) and the small vocabulary top-k. The
-vocabulary has at most ``max_features`` rows, so it is broadcast.
+Partitioning: every per-document step (term counting, L2 norm, scoring
+margins, vector assembly) groups by the document key ``id``. The document table
+is hash-partitioned by ``id`` once (moving the text, the smallest form of a
+document), so these steps run without another shuffle: grouping by
+(id, ..., term) or by id is satisfied by that partitioning. The only other
+shuffles are the document-frequency aggregation (map-side combined, one row per
+term and task) and the small vocabulary top-k. The vocabulary has at most
+``max_features`` rows, so it is broadcast.
 """
 
 from __future__ import annotations
