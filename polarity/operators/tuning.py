@@ -176,3 +176,11 @@ def select_winner(best: DataFrame, k: int) -> DataFrame:
     win = best.agg(F.max_by("model", F.struct(F.col("cv_macro_f1"), -F.col("model_pos"))).alias("winner"))
     return win.select("winner", F.lit(f"training {k}-fold CV macro-F1").alias("criterion"),
                       F.lit(False).alias("test_used_for_selection"), F.lit(k).cast("int").alias("cv_folds"))
+
+
+# DuckDB statement over an ``experiment_grid`` view.
+TUNING_CANDIDATES_SQL = """
+SELECT model, model_pos, param, param_pos, value,
+       CAST(row_number() OVER (ORDER BY model_pos, param_pos) - 1 AS INTEGER) AS candidate
+FROM experiment_grid
+"""

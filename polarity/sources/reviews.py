@@ -103,3 +103,40 @@ def assert_balanced(balance: DataFrame) -> None:
     """Fail the run when the corpus is not balanced."""
     if balance.where(~F.col("balanced")).limit(1).count() > 0 or balance.limit(1).count() == 0:
         raise ValueError("review corpus is not balanced across split and label")
+
+
+# DuckDB statements of the scan over a ``review_files`` view (strict UTF-8 via decode).
+LABELLED_REVIEWS_SQL = r"""
+SELECT path, content,
+       regexp_extract(path, '^aclImdb/(train|test)/(pos|neg)/([0-9]+)_([0-9]+)[.]txt$', 1) AS split,
+       regexp_extract(path, '^aclImdb/(train|test)/(pos|neg)/([0-9]+)_([0-9]+)[.]txt$', 2) AS sentiment,
+       regexp_extract(path, '^aclImdb/(train|test)/(pos|neg)/([0-9]+)_([0-9]+)[.]txt$', 3) AS number,
+       regexp_extract(path, '^aclImdb/(train|test)/(pos|neg)/([0-9]+)_([0-9]+)[.]txt$', 4) AS rating_text,
+       octet_length(content) AS n_bytes,
+       try(decode(content)) AS decoded
+FROM review_files
+WHERE regexp_full_match(path, 'aclImdb/(train|test)/(pos|neg)/[0-9]+_[0-9]+[.]txt')
+"""
+
+INGEST_REVIEW_FILES_SQL = f"""
+SELECT split || '/' || sentiment || '/' || number AS id, split,
+       CAST(sentiment = 'pos' AS INTEGER) AS label, TRY_CAST(rating_text AS INTEGER) AS rating,
+       decoded AS text
+FROM ({LABELLED_REVIEWS_SQL}) l
+WHERE n_bytes <= 2097152 AND decoded IS NOT NULL
+"""
+
+REJECT_BAD_REVIEW_FILES_SQL = f"""
+SELECT path, CASE WHEN n_bytes > 2097152 THEN 'too_large' ELSE 'invalid_utf8' END AS reason,
+       CAST(n_bytes AS BIGINT) AS length
+FROM ({LABELLED_REVIEWS_SQL}) l
+WHERE n_bytes > 2097152 OR decoded IS NULL
+"""
+
+CORPUS_BALANCE_SQL = f"""
+WITH c AS (SELECT split, label, COUNT(*) AS rows FROM ({INGEST_REVIEW_FILES_SQL}) r GROUP BY split, label)
+SELECT split, label, CAST(rows AS BIGINT) AS rows,
+       (SELECT COUNT(*) = 4 AND MIN(rows) = MAX(rows)
+               AND COUNT(*) FILTER (WHERE split IN ('train', 'test') AND label IN (0, 1)) = 4 FROM c) AS balanced
+FROM c
+"""
