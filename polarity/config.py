@@ -41,8 +41,9 @@ class ExperimentConfig:
     # Training vectors per partition for the linear solvers: each solver
     # iteration is one distributed pass, so tiny partitions only add overhead.
     solver_rows_per_partition: int = 100_000
-    # Concurrent model fits submitted by the driver during the search.
-    fit_parallelism: int = 4
+    # Concurrent model fits submitted by the driver during the search;
+    # None uses the session's default parallelism.
+    fit_parallelism: int | None = None
     # Vocabularies up to this many terms are broadcast to every task.
     broadcast_vocabulary_limit: int = 200_000
     models: tuple[str, ...] = field(

@@ -129,7 +129,8 @@ def search(train_docs: DataFrame, train_counts: DataFrame, grid_rows: list, cfg:
             vec = training_vectors(fold.features, train_docs, keys, F.col("fold") != fold.k, fold.vocabulary_size)
             fold.vectors = cut(vec.repartition(parts))
     tasks = [(m, v, fold) for (m, _, v) in grid_rows if m in models for fold in folds]
-    with ThreadPoolExecutor(max_workers=max(1, cfg.fit_parallelism)) as pool:
+    workers = cfg.fit_parallelism or spark.sparkContext.defaultParallelism
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
         for name, secs, out, fit in pool.map(run_one, tasks):
             seconds[name] += secs
             rows.extend(out)

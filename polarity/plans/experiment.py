@@ -21,6 +21,7 @@ Scientific invariants kept by construction:
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -209,11 +210,16 @@ class Experiment:
 
     @cached_property
     def refit_models(self) -> dict[str, LinearTextModel]:
-        """Each model refitted at its best value on the full training split, stored and reloaded."""
+        """Each model refitted at its best value on the full training split, stored and reloaded.
+
+        The fits are independent, so they are submitted concurrently.
+        """
         train = F.col("split") == "train"
-        models: dict[str, LinearTextModel] = {}
         self.selection  # the selection record exists before any model sees test data
-        for row in self.best_rows:
+        if any(r["model"] != NAIVE_BAYES for r in self.best_rows):
+            self.train_vectors  # shared input of the linear fits, materialised once
+
+        def refit(row) -> tuple[str, LinearTextModel]:
             start = time.perf_counter()
             if row["model"] == NAIVE_BAYES:
                 model = self.naive_bayes(row["value"])
@@ -223,8 +229,11 @@ class Experiment:
                                    vectors=self.train_vectors)
             model.save(self.model_path(row["model"]))
             self.timings.setdefault(row["model"], {})["refit_seconds"] = time.perf_counter() - start
-            models[row["model"]] = LinearTextModel.load(self.spark, self.model_path(row["model"]))
-        return models
+            return row["model"], LinearTextModel.load(self.spark, self.model_path(row["model"]))
+
+        with ThreadPoolExecutor(max_workers=max(1, len(self.best_rows))) as pool:
+            fitted = dict(pool.map(refit, self.best_rows))
+        return {r["model"]: fitted[r["model"]] for r in self.best_rows}
 
     @cached_property
     def train_vectors(self) -> DataFrame:

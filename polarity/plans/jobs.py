@@ -25,7 +25,7 @@ from polarity.operators import metrics as M
 from polarity.operators import tuning as TU
 from polarity.operators.scoring import rejects, score_texts
 from polarity.plans.experiment import KEYS, Experiment, extreme_weights
-from polarity.session import new_run_dir, read_table
+from polarity.session import cut_lineage, new_run_dir, read_table
 from polarity.sources import manifest as MF
 from polarity.sources import pages as PG
 from polarity.sources import requests as RQ
@@ -125,7 +125,9 @@ def clean_reviews(spark: SparkSession, tables_dir: str, min_samples: int = JOB_M
     """The clean table, written partitioned by split with its audit, after every guard."""
     raw = _raw(spark, tables_dir)
     A.assert_no_guard_violation(raw)
-    cleaning = _cleaning(spark, tables_dir)
+    # One pass of the cleaning rule: the per-text table is checkpointed and the
+    # clean table and the audit are both projections of it.
+    cleaning = A.Cleaning.of(raw).cached(cut_lineage)
     out = new_run_dir(spark, "clean")
     cleaning.clean_reviews().write.mode("overwrite").partitionBy("split").parquet(f"{out}/reviews")
     clean = spark.read.parquet(f"{out}/reviews").select("id", "split", "label", "rating", "text", "text_hash")
