@@ -82,7 +82,7 @@ def fit_vocabulary(counts: DataFrame, n_docs: DataFrame, cfg: ExperimentConfig)
         table = kept.select("term", idx.cast("int").alias("idx"), "df", "tf", "n")
     else:
         from polarity.operators.ordering import with_position
-        table = with_position(kept, [F.col("term")]).withColumnRenamed("position", "idx") \
+        table = with_position(kept, ["term"]).withColumnRenamed("position", "idx") \
             .withColumn("idx", F.col("idx").cast("int"))
     idf = F.log((1.0 + F.col("n").cast("double")) / (1.0 + F.col("df").cast("double"))) + 1.0
     return Vocabulary(table=table.select("term", "idx", "df", "tf", idf.alias("idf")), n_docs=n_docs)

@@ -66,7 +66,7 @@ def roc_auc(preds: DataFrame) -> DataFrame:
     null when one class is absent.
     """
     grouped = score_groups(preds)
-    cum = with_running_totals(grouped, [F.col("score").desc()], ["pos"], group_cols=["model"])
+    cum = with_running_totals(grouped, ["score"], ["pos"], group_cols=["model"], descending=True)
     return (cum.groupBy("model")
             .agg(F.sum(F.col("neg") * (F.col("pos_cum") - F.col("pos") + F.col("pos") / 2.0)).alias("_u"),
                  F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
@@ -109,7 +109,7 @@ def classification_report(preds: DataFrame) -> DataFrame:
 def roc_curve(preds: DataFrame) -> DataFrame:
     """ROC points of one model's scores: a start point, then one per distinct score (descending)."""
     grouped = score_groups(preds).drop("model").withColumn("model", F.lit("m"))
-    cum = with_running_totals(grouped, [F.col("score").desc()], ["pos", "neg", "one"])
+    cum = with_running_totals(grouped, ["score"], ["pos", "neg", "one"], descending=True)
     totals = grouped.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     points = cum.crossJoin(F.broadcast(totals)).select(
         F.col("one_cum").cast("int").alias("point"),
@@ -212,10 +212,10 @@ def paired_bootstrap(preds: DataFrame, models: list[str], repeats: int = 1000, s
     """
     spark = preds.sparkSession
     wide = correctness_wide(preds, models)
-    positioned = with_position(wide, [F.col("id")])
-    n = positioned.count()
+    n = wide.count()
     if n == 0:
         raise ValueError("paired bootstrap needs at least one test row")
+    positioned = with_position(wide, ["id"], rows=n)
     table = positioned.select("position", *[F.col(f"{m}_correct").cast("int").alias(f"c{i}")
                                             for i, m in enumerate(models)])
     table = F.broadcast(table) if n <= broadcast_rows else table

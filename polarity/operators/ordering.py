@@ -1,80 +1,139 @@
 """Exact positions and running totals without a single-task window.
 
 ``row_number()`` over a window with no (or a very coarse) partition key sorts
-the whole input in one task. Folds (two label groups, one of them most of the
-corpus), bootstrap positions and ROC curves need exact ranks over large inputs,
-so they use a two-level form instead:
-
-1. range-partition the rows by (group, order) and sort each partition; a
-   partition then holds a contiguous slice of each group's order;
-2. number rows inside each partition (``monotonically_increasing_id`` keeps the
-   record number within the partition in its low 33 bits);
-3. count rows (or sum values) per (partition, group): at most
-   partitions x groups rows, broadcast back as offsets.
-
-One range shuffle, no group in one task. Spark reuses the range exchange for
-both branches of the plan, so the input is read and shuffled once.
+the whole input in one task. Folds (two label groups, one of them possibly
+most of the corpus), bootstrap positions and ROC curves need exact ranks over
+large inputs, so they use a two-level form instead:
+
+1. **bounds**: a bounded sample of the leading order column is collected once
+   and cut into ``B`` ranges; the ``B - 1`` bound values enter the plan as
+   literals;
+2. **bucket**: each row gets the index of the range holding its leading value
+   (a binary search written as nested ``CASE WHEN``: log2(B) comparisons);
+   buckets are contiguous, ordered slices of the order;
+3. **local rank**: ``row_number()`` / running sums over a window partitioned by
+   (group, bucket), so many tasks share the sort;
+4. **offsets**: rows (or sums) per (group, bucket), at most groups x B rows,
+   turned into prefix sums and broadcast back.
+
+Every step is a function of the data alone (no partition ids, no generated
+ids), so a task recomputed after a lost executor, or a plan branch evaluated
+twice, yields the same numbers. A bucket holds the rows of one range of the
+leading value; orders whose leading value is unique or spread (ids, digests,
+distinct scores) keep buckets near ``rows_per_bucket`` rows.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33
+# Rows one bucket aims at, and the most buckets a plan gets.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 1024
+# Sampled leading values per bucket when choosing the bounds.
+SAMPLES_PER_BUCKET = 32
+SAMPLE_SEED = 17
+
+
+def _sort_col(name: str, descending: bool) -> Column:
+    return F.col(name).desc() if descending else F.col(name).asc()
+
+
+def _bounds(df: DataFrame, lead: str, rows: int, rows_per_bucket: int) -> list:
+    """Sorted distinct bound values cutting ``lead`` into about rows / rows_per_bucket ranges."""
+    buckets = min(MAX_BUCKETS, max(1, math.ceil(rows / max(1, rows_per_bucket))))
+    if buckets == 1:
+        return []
+    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(1, rows))
+    sample = sorted(r[0] for r in df.select(lead).where(F.col(lead).isNotNull())
+                    .sample(False, fraction, SAMPLE_SEED).collect())
+    if not sample:
+        return []
+    picked = [sample[min(len(sample) - 1, (len(sample) * j) // buckets)] for j in range(1, buckets)]
+    return sorted(set(picked))
+
 
+def _count_at_most(value: Column, bounds: list, lo: int, hi: int) -> Column:
+    """Number of ``bounds`` <= value, known to lie in [lo, hi] (binary search)."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(value < F.lit(bounds[mid]), _count_at_most(value, bounds, lo, mid)) \
+        .otherwise(_count_at_most(value, bounds, mid + 1, hi))
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
+def _bucket(lead: str, bounds: list, descending: bool) -> Column:
+    """Bucket index, non-decreasing along the order (nulls first ascending, last descending)."""
+    value = F.col(lead)
+    b = len(bounds)
+    asc = _count_at_most(value, bounds, 0, b)
+    if descending:
+        return F.when(value.isNull(), F.lit(b + 1)).otherwise(F.lit(b) - asc).cast("int")
+    return F.when(value.isNull(), F.lit(-1)).otherwise(asc).cast("int")
 
-def _ranged(df: DataFrame, group_cols: list[str], order: list[Column], partitions: int | None) -> DataFrame:
-    sort_cols = [F.col(c).asc() for c in group_cols] + list(order)
-    n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    pid = F.spark_partition_id()
-    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), _LOCAL_BITS)
-    return ranged.withColumn("_pid", pid).withColumn("_local", local)
 
+def _bucketed(df: DataFrame, order: list[str], descending: bool, rows: int | None,
+              rows_per_bucket: int | None) -> DataFrame:
+    n = df.count() if rows is None else rows
+    bounds = _bounds(df, order[0], n, rows_per_bucket or ROWS_PER_BUCKET)
+    return df.withColumn("_b", _bucket(order[0], bounds, descending))
 
-def with_position(df: DataFrame, order: list[Column], group_cols: list[str] = (),
-                  partitions: int | None = None, name: str = "position") -> DataFrame:
+
+def _join_offsets(df: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the small offsets table on (group, bucket), null-safe on group values."""
+    renamed = offsets.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                             *[c for c in offsets.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
+    return df.join(F.broadcast(renamed), cond).drop(*[f"_k_{k}" for k in keys])
+
+
+def with_position(df: DataFrame, order: list[str], group_cols: list[str] = (), descending: bool = False,
+                  rows: int | None = None, rows_per_bucket: int | None = None,
+                  name: str = "position") -> DataFrame:
     """Add the exact 0-based position of each row in ``order`` within its group.
 
-    ``order`` should be a total order (end it with a unique column); ties get
-    distinct but arbitrary positions.
+    ``order`` names the sort columns (all ascending, or all descending); it
+    should be a total order (end it with a unique column), otherwise tied rows
+    get distinct positions in an unspecified order. ``rows`` may pass the row
+    count when the caller knows it. ``group_cols`` should have few distinct
+    values: the offsets table holds one row per group and bucket.
+    """
+    group_cols, order = list(group_cols), list(order)
+    bucketed = _bucketed(df, order, descending, rows, rows_per_bucket)
+    keys = group_cols + ["_b"]
+    counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # Offsets have at most groups x buckets rows.
+    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(*[_sort_col(c, descending) for c in order]))
+    joined = _join_offsets(bucketed, offsets, keys)
+    return joined.withColumn(name, F.col("_offset") + local - 1).drop("_b", "_offset")
+
+
+def with_running_totals(df: DataFrame, order: list[str], value_cols: list[str],
+                        group_cols: list[str] = (), descending: bool = False, rows: int | None = None,
+                        rows_per_bucket: int | None = None, suffix: str = "_cum") -> DataFrame:
+    """Add inclusive running sums of ``value_cols`` along ``order`` within each group.
+
+    Rows tied on every ``order`` column are summed in an unspecified order;
+    pass a total order when the running value of each row matters.
     """
-    group_cols = list(group_cols)
-    ranged = _ranged(df, group_cols, order, partitions)
-    stats = ranged.groupBy("_pid", *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select("_pid", *group_cols, "_first",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # offsets has at most partitions x groups rows.
-    joined = ranged.join(F.broadcast(offsets), ["_pid", *group_cols])
-    pos = F.col("_offset") + F.col("_local") - F.col("_first")
-    return joined.withColumn(name, pos).drop("_pid", "_local", "_first", "_offset")
-
-
-def with_running_totals(df: DataFrame, order: list[Column], value_cols: list[str],
-                        group_cols: list[str] = (), partitions: int | None = None,
-                        suffix: str = "_cum") -> DataFrame:
-    """Add inclusive running sums of ``value_cols`` in ``order`` within each group."""
-    group_cols = list(group_cols)
-    ranged = _ranged(df, group_cols, order, partitions)
-    totals = ranged.groupBy("_pid", *group_cols).agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # At most partitions x groups rows.
-    offsets = totals.select("_pid", *group_cols,
-                            *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
-                              for c in value_cols])
-    joined = ranged.join(F.broadcast(offsets), ["_pid", *group_cols])
-    within = (Window.partitionBy("_pid", *group_cols).orderBy(*order)
+    group_cols, order = list(group_cols), list(order)
+    bucketed = _bucketed(df, order, descending, rows, rows_per_bucket)
+    keys = group_cols + ["_b"]
+    totals = bucketed.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # At most groups x buckets rows.
+    offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                     for c in value_cols])
+    joined = _join_offsets(bucketed, offsets, keys)
+    within = (Window.partitionBy(*keys).orderBy(*[_sort_col(c, descending) for c in order])
               .rowsBetween(Window.unboundedPreceding, 0))
     out = joined
     for c in value_cols:
         out = out.withColumn(f"{c}{suffix}", F.col(f"_o_{c}") + F.sum(c).over(within))
-    return out.drop("_pid", "_local", *[f"_o_{c}" for c in value_cols])
+    return out.drop("_b", *[f"_o_{c}" for c in value_cols])

@@ -28,16 +28,21 @@ def fold_key(seed: int) -> F.Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("id")))
 
 
-def assign_folds(docs: DataFrame, k: int, seed: int) -> DataFrame:
-    """Add ``fold`` to train rows (null for test): per label, position in key order mod k.
+def fold_table(docs: DataFrame, k: int, seed: int) -> DataFrame:
+    """id and fold of every train row: per label, position in key order mod k.
 
-    Positions are exact but computed by range partitions, so a label holding
-    most of the corpus is still numbered by many tasks.
+    Works on (id, label, key) only. Positions are exact but numbered by many
+    tasks (``ordering.with_position``), so a label holding most of the corpus
+    is not sorted in one task.
     """
-    positioned = with_position(docs.withColumn("_key", fold_key(seed)),
-                               [F.col("_key"), F.col("id")], group_cols=["split", "label"])
-    fold = F.when(F.col("split") == "train", (F.col("position") % k).cast("int"))
-    return positioned.withColumn("fold", fold).drop("_key", "position")
+    train = docs.where(F.col("split") == "train").select("id", "label", fold_key(seed).alias("_key"))
+    positioned = with_position(train, ["_key", "id"], group_cols=["label"])
+    return positioned.select("id", (F.col("position") % k).cast("int").alias("fold"))
+
+
+def assign_folds(docs: DataFrame, k: int, seed: int) -> DataFrame:
+    """``docs`` plus ``fold`` (null for test rows), joined on id."""
+    return docs.join(fold_table(docs, k, seed), "id", "left")
 
 
 def solver_partitions(docs: DataFrame, cfg: ExperimentConfig) -> int:

@@ -91,7 +91,7 @@ def test_classification_report_averages(spark):
 def test_positions_are_exact_with_a_hot_group(spark):
     rows = [(i, "hot" if i % 10 else "cold", f"k{(i * 7919) % 1000:04d}") for i in range(1000)]
     df = spark.createDataFrame(rows, "i int, g string, k string")
-    got = {r["i"]: r["position"] for r in with_position(df, [F.col("k"), F.col("i")], ["g"], partitions=7).collect()}
+    got = {r["i"]: r["position"] for r in with_position(df, ["k", "i"], ["g"], rows_per_bucket=60).collect()}
     for g in ("hot", "cold"):
         ordered = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
         assert [got[r[0]] for r in ordered] == list(range(len(ordered)))
@@ -99,7 +99,7 @@ def test_positions_are_exact_with_a_hot_group(spark):
 
 def test_running_totals(spark):
     df = spark.createDataFrame([(i, float(i % 3)) for i in range(200)], "i int, v double")
-    out = {r["i"]: r["v_cum"] for r in with_running_totals(df, [F.col("i").desc()], ["v"], partitions=5).collect()}
+    out = {r["i"]: r["v_cum"] for r in with_running_totals(df, ["i"], ["v"], descending=True, rows_per_bucket=30).collect()}
     for i in range(200):
         assert out[i] == sum(j % 3 for j in range(i, 200))
 
