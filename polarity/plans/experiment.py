@@ -35,7 +35,7 @@ from polarity.operators import metrics as M
 from polarity.operators import tuning as TU
 from polarity.operators.models import (LinearTextModel, fit_linear, fit_naive_bayes, naive_bayes_parameters,
                                        training_vectors)
-from polarity.session import cut_lineage, new_run_dir, read_table
+from polarity.session import cut_lineage, new_run_dir, read_table, spread_small_scan
 from polarity.sources import reviews as R
 
 KEYS = ["id"]
@@ -70,7 +70,7 @@ class Experiment:
     # -- scan and cleaning ----------------------------------------------------------
     @cached_property
     def files(self) -> DataFrame:
-        return self.table("review_files")
+        return spread_small_scan(self.table("review_files"), "path")
 
     @cached_property
     def raw(self) -> DataFrame:

@@ -25,7 +25,7 @@ from polarity.operators import metrics as M
 from polarity.operators import tuning as TU
 from polarity.operators.scoring import rejects, score_texts
 from polarity.plans.experiment import KEYS, Experiment, extreme_weights
-from polarity.session import cut_lineage, new_run_dir, read_table
+from polarity.session import cut_lineage, new_run_dir, read_table, spread_small_scan
 from polarity.sources import manifest as MF
 from polarity.sources import pages as PG
 from polarity.sources import requests as RQ
@@ -57,7 +57,7 @@ def forget_experiments() -> None:
 
 
 def _files(spark, d):
-    return read_table(spark, d, "review_files")
+    return spread_small_scan(read_table(spark, d, "review_files"), "path")
 
 
 def _raw(spark, d):

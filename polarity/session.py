@@ -19,6 +19,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as a few unsplittable files arrives as a few partitions, and
+    every per-row step before the first shuffle (decoding, cleaning, hashing)
+    would run on that many cores. Spreading by ``key`` is deterministic, so a
+    recomputed task gets the same rows. A large input already has at least one
+    split per core and is returned unchanged: no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
