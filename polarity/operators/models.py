@@ -78,6 +78,19 @@ class LinearTextModel:
                 .withColumn("margin", margin)
                 .drop("_dot", "_sq"))
 
+    def margins_from_weights(self, weights: DataFrame, docs: DataFrame, keys: list[str],
+                             cfg: ExperimentConfig) -> DataFrame:
+        """docs + margin from normalised TF-IDF ``weights`` (keys, idx, weight) of this model's vocabulary.
+
+        Equal to ``margins`` over the documents' term counts, without recomputing
+        IDF and norms: used when the fitting step already stored the weights.
+        """
+        table = self.broadcast_table(cfg).select("idx", F.col("weight").alias("_w"))
+        per_doc = (weights.select(*keys, "idx", "weight").join(table, "idx")
+                   .groupBy(*keys).agg(F.sum(F.col("weight") * F.col("_w")).alias("_dot")))
+        margin = F.lit(self.bias) + F.coalesce(F.col("_dot"), F.lit(0.0))
+        return docs.join(per_doc, keys, "left").withColumn("margin", margin).drop("_dot")
+
     def score_column(self) -> F.Column:
         """Continuous score from the margin: P(label 1) for NB, the margin otherwise."""
         if self.probabilistic:

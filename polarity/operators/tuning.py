@@ -86,31 +86,43 @@ class SearchResult:
     fits: list         # (model, value, fold, iterations) of every fit
 
 
-def search(train_docs: DataFrame, train_counts: DataFrame, grid_rows: list, cfg: ExperimentConfig,
-           models: tuple[str, ...], cut=lambda df: df) -> SearchResult:
-    """Cross-validate every candidate of ``grid_rows`` (model, param, value) over the folds.
+def prepare_folds(train_docs: DataFrame, train_counts: DataFrame, cfg: ExperimentConfig,
+                  cut=lambda df: df) -> list[FoldData]:
+    """Vocabulary, IDF and weights of every fold, fitted on the fold's training part.
 
     ``train_docs``: id, label, fold; ``train_counts``: id, label, fold, term, tf.
-    ``cut`` materialises shared per-fold tables (checkpoint) so each candidate
-    starts from stored weights instead of recomputing the fold's features.
+    ``cut`` materialises the shared per-fold tables (checkpoint), so every
+    candidate starts from stored weights instead of recomputing the fold.
     """
-    spark = train_docs.sparkSession
-    keys = ["id"]
     folds: list[FoldData] = []
     for k in range(cfg.cv_folds):
-        fs = fit_features(train_docs, train_counts, F.col("fold") != k, keys, cfg, carry=["label", "fold"])
+        fs = fit_features(train_docs, train_counts, F.col("fold") != k, ["id"], cfg, carry=["label", "fold"])
         vocab = cut(fs.vocab.table)
         v = Vocabulary(table=vocab, n_docs=fs.vocab.n_docs)
-        weights = cut(tfidf(train_counts, v, keys, cfg, carry=["label", "fold"]))
+        weights = cut(tfidf(train_counts, v, ["id"], cfg, carry=["label", "fold"]))
         folds.append(FoldData(k=k, features=FeatureSet(vocab=v, weights=weights), vocabulary_size=vocab.count()))
+    return folds
 
+
+def search(train_docs: DataFrame, folds: list[FoldData], grid_rows: list, cfg: ExperimentConfig,
+           models: tuple[str, ...], cut=lambda df: df) -> SearchResult:
+    """Cross-validate every candidate of ``grid_rows`` (model, param, value) over ``folds``.
+
+    Each fit reads its fold's stored weights; its predictions on the held-out
+    and fitting reviews come from the same weights (one join to the model
+    table and one sum per review). Fits are independent Spark jobs submitted
+    from a driver thread pool, so short jobs of several candidates overlap.
+    """
+    spark = train_docs.sparkSession
+    keys = ["id"]
+    docs = train_docs.select("id", "label", "fold")
     rows: list[tuple] = []
     fits: list[tuple] = []
     seconds: dict[str, float] = {m: 0.0 for m in models}
 
     def evaluate(model: LinearTextModel, fold: FoldData) -> list[tuple]:
-        preds = model.predictions(train_counts.select("id", "term", "tf"), train_docs.select("id", "label", "fold"),
-                                  keys, cfg)
+        m = model.margins_from_weights(fold.features.weights, docs, keys, cfg)
+        preds = m.withColumn("prediction", (F.col("margin") > 0).cast("int"))
         scored = macro_f1_by_side(preds.withColumn("side", side_column(fold.k))).collect()
         return [(model.name, float(model.value), fold.k, r["side"], float(r["macro_f1"])) for r in scored]
 
@@ -131,10 +143,13 @@ def search(train_docs: DataFrame, train_counts: DataFrame, grid_rows: list, cfg:
     if linear:
         parts = solver_partitions(train_docs, cfg)
         for fold in folds:
-            vec = training_vectors(fold.features, train_docs, keys, F.col("fold") != fold.k, fold.vocabulary_size)
-            fold.vectors = cut(vec.repartition(parts))
+            if fold.vectors is None:
+                vec = training_vectors(fold.features, train_docs, keys, F.col("fold") != fold.k,
+                                       fold.vocabulary_size)
+                fold.vectors = cut(vec.repartition(parts))
     tasks = [(m, v, fold) for (m, _, v) in grid_rows if m in models for fold in folds]
-    workers = cfg.fit_parallelism or spark.sparkContext.defaultParallelism
+    # Each fit is a chain of small jobs; running every candidate at once keeps the cores busy.
+    workers = cfg.fit_parallelism or max(spark.sparkContext.defaultParallelism, len(tasks))
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
         for name, secs, out, fit in pool.map(run_one, tasks):
             seconds[name] += secs

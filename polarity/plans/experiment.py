@@ -20,6 +20,7 @@ Scientific invariants kept by construction:
 
 from __future__ import annotations
 
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
@@ -53,6 +54,8 @@ class Experiment:
         self.persist = persist
         self._run_dir = run_dir
         self.timings: dict[str, dict[str, float]] = {}
+        self._folds: list[TU.FoldData] | None = None
+        self._fold_lock = threading.Lock()
 
     # -- storage ------------------------------------------------------------------
     @property
@@ -158,10 +161,19 @@ class Experiment:
         rows = self.grid.orderBy("model_pos", "param_pos").collect()
         return [(r["model"], r["param"], float(r["value"])) for r in rows]
 
+    @cached_property
+    def folds(self) -> list[TU.FoldData]:
+        """Per-fold vocabularies and weights, shared by every model and candidate."""
+        with self._fold_lock:
+            if self._folds is None:
+                docs = self.train_docs.select("id", "label", "fold")
+                counts = self.train_counts.select("id", "label", "fold", "term", "tf")
+                self._folds = TU.prepare_folds(docs, counts, self.cfg, cut=self.cut)
+            return self._folds
+
     def search(self, models: tuple[str, ...]) -> TU.SearchResult:
         docs = self.train_docs.select("id", "label", "fold")
-        counts = self.train_counts.select("id", "label", "fold", "term", "tf")
-        return TU.search(docs, counts, self.grid_rows, self.cfg, models, cut=self.cut)
+        return TU.search(docs, self.folds, self.grid_rows, self.cfg, models, cut=self.cut)
 
     @cached_property
     def nb_search(self) -> TU.SearchResult:
@@ -173,7 +185,11 @@ class Experiment:
 
     @cached_property
     def cv_scores(self) -> DataFrame:
-        scores = self.nb_search.scores.unionByName(self.linear_search.scores)
+        """Scores of both searches; they share the folds and run side by side."""
+        self.folds
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            nb, linear = pool.submit(lambda: self.nb_search), pool.submit(lambda: self.linear_search)
+            scores = nb.result().scores.unionByName(linear.result().scores)
         return self.cut(scores) if self.persist else scores
 
     @cached_property

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -466,18 +467,22 @@ def _roc_all(e: Experiment) -> DataFrame:
     return out
 
 
+def _write_table(spark, root: str, name: str, df: DataFrame, fmt: str) -> tuple:
+    path = f"{root}/{name}"
+    writer = df.coalesce(1).write.mode("overwrite") if fmt != "parquet" else df.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "json":
+        writer.json(path)
+    else:
+        writer.parquet(path)
+    return name, fmt, path, spark.read.format(fmt).option("header", True).load(path).count()
+
+
 def _write_tables(spark, root: str, tables: dict[str, DataFrame], fmt: str) -> DataFrame:
-    rows = []
-    for name, df in tables.items():
-        path = f"{root}/{name}"
-        writer = df.coalesce(1).write.mode("overwrite") if fmt != "parquet" else df.write.mode("overwrite")
-        if fmt == "csv":
-            writer.option("header", True).csv(path)
-        elif fmt == "json":
-            writer.json(path)
-        else:
-            writer.parquet(path)
-        rows.append((name, fmt, path, spark.read.format(fmt).option("header", True).load(path).count()))
+    """Write each table below ``root``; the writes are independent jobs and run side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        rows = list(pool.map(lambda item: _write_table(spark, root, item[0], item[1], fmt), tables.items()))
     return spark.createDataFrame(rows, "table string, format string, path string, rows bigint")
 
 
@@ -508,8 +513,12 @@ def run_experiment(spark, tables_dir):
     A.assert_no_guard_violation(e.raw)
     A.assert_min_samples(e.clean, JOB_MIN_SAMPLES)
     A.assert_no_leakage(e.clean)
-    results_export(spark, tables_dir)
-    figure_data(spark, tables_dir)
+    # Shared stages first (selection before any test prediction), then the two
+    # independent writers side by side.
+    e.cv_table, e.selection, e.winner, e.refit_models, e.all_predictions, e.test_metrics, e.bootstrap_all
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(results_export, spark, tables_dir), pool.submit(figure_data, spark, tables_dir)]:
+            done.result()
     return e.report_headline()
 
 

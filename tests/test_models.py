@@ -127,8 +127,9 @@ def test_each_classifier_ranks_and_rejects_like_the_reference(spark, toy, name):
 def test_search_runs_three_folds_for_every_candidate(spark, toy):
     docs, counts, _ = toy
     grid = [(NAIVE_BAYES, "alpha", 1.0), (LOGISTIC, "C", 1.0), (SVM, "C", 1.0)]
-    result = TU.search(docs.select("id", "label", "fold"), counts.select("id", "label", "fold", "term", "tf"),
-                       grid, CFG, (NAIVE_BAYES, LOGISTIC, SVM))
+    train = docs.select("id", "label", "fold")
+    folds = TU.prepare_folds(train, counts.select("id", "label", "fold", "term", "tf"), CFG)
+    result = TU.search(train, folds, grid, CFG, (NAIVE_BAYES, LOGISTIC, SVM))
     rows = result.scores.collect()
     assert len(rows) == 3 * 3 * 2
     assert all(r["macro_f1"] == pytest.approx(1.0) for r in rows)
@@ -154,3 +155,19 @@ def test_model_store_round_trip(spark, toy, tmp_path):
     loaded = LinearTextModel.load(spark, str(tmp_path / "nb"))
     assert (loaded.name, loaded.value, loaded.bias) == (model.name, model.value, model.bias)
     assert sorted(map(tuple, loaded.table.collect())) == sorted(map(tuple, model.table.collect()))
+
+
+@pytest.mark.parametrize("name", [NAIVE_BAYES, LOGISTIC])
+def test_margins_from_stored_weights_equal_margins_from_counts(spark, toy, name):
+    docs, counts, fs = toy
+    train = F.col("split") == "train"
+    if name == NAIVE_BAYES:
+        model = fit_naive_bayes(fs, docs, train, 0.5)
+    else:
+        model = fit_linear(name, 2.0, fs, docs, ["id"], train, CFG)
+    base = docs.select("id")
+    a = {r["id"]: r["margin"] for r in model.margins(counts.select("id", "term", "tf"), base, ["id"], CFG).collect()}
+    b = {r["id"]: r["margin"] for r in model.margins_from_weights(fs.weights, base, ["id"], CFG).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert b[k] == pytest.approx(a[k], abs=1e-12)
