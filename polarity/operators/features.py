@@ -75,8 +75,7 @@ def fit_vocabulary(counts: DataFrame, n_docs: DataFrame, cfg: ExperimentConfig)
     freq = doc_frequency(counts).crossJoin(F.broadcast(n_docs))
     kept = freq.where((F.col("df") >= cfg.min_df) & (F.col("df") <= F.lit(cfg.max_df) * n))
     if cfg.max_features is not None:
-        # TakeOrdered: each task keeps its best max_features rows, then one merge.
-        kept = kept.orderBy(F.col("tf").desc(), F.col("term").asc()).limit(cfg.max_features)
+        kept = top_terms(kept, cfg.max_features)
         # At most max_features rows remain, so numbering them in one task is cheap.
         idx = F.row_number().over(Window.orderBy("term")) - 1
         table = kept.select("term", idx.cast("int").alias("idx"), "df", "tf", "n")
@@ -88,6 +87,25 @@ def fit_vocabulary(counts: DataFrame, n_docs: DataFrame, cfg: ExperimentConfig)
     return Vocabulary(table=table.select("term", "idx", "df", "tf", idf.alias("idf")), n_docs=n_docs)
 
 
+def top_terms(freq: DataFrame, cap: int) -> DataFrame:
+    """The ``cap`` terms with the largest ``tf``, ties by term in code-point order.
+
+    A plain top-k sends every task's best ``cap`` rows to one merging task
+    (tasks x cap rows). Here a histogram of tf values (one row per distinct tf)
+    gives the cap-th largest tf first; only terms at or above it reach the
+    top-k, so the merge sees about ``cap`` rows plus the ties at the cut.
+    """
+    hist = freq.groupBy("tf").agg(F.count(F.lit(1)).alias("_terms"))
+    # One row per distinct tf value: a small table, numbered in one task.
+    at_least = F.sum("_terms").over(Window.orderBy(F.col("tf").desc())
+                                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cut = (hist.select("tf", at_least.alias("_at_least"))
+           .where(F.col("_at_least") >= cap).agg(F.max("tf").alias("_cut")))
+    candidates = (freq.crossJoin(F.broadcast(cut))
+                  .where(F.col("_cut").isNull() | (F.col("tf") >= F.col("_cut"))).drop("_cut"))
+    return candidates.orderBy(F.col("tf").desc(), F.col("term").asc()).limit(cap)
+
+
 def count_docs(docs: DataFrame) -> DataFrame:
     return docs.agg(F.count(F.lit(1)).alias("n"))
 

@@ -201,13 +201,14 @@ def bootstrap_draws(spark, repeats: int, n: int, seed: int) -> DataFrame:
 
 
 def paired_bootstrap(preds: DataFrame, models: list[str], repeats: int = 1000, seed: int = 42,
-                     broadcast_rows: int = 5_000_000) -> DataFrame:
+                     broadcast_rows: int = 1_000_000) -> DataFrame:
     """Accuracy of every model on the same R resamples of the test rows.
 
     Test rows are numbered 0..n-1 in id order; each replicate draws n positions
     by a hash of (seed, replicate, draw), so any engine can reproduce it. The
     per-position correctness table is joined to the draws (broadcast when n is
-    below ``broadcast_rows``, checked) and each replicate is one partial
+    at most ``broadcast_rows``, checked: about 50 bytes per row, so 50 MB at
+    the default; above it a shuffle join) and each replicate is one partial
     aggregation; no data row is replicated.
     """
     spark = preds.sparkSession

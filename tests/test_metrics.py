@@ -131,6 +131,8 @@ def test_bootstrap_matches_python_and_is_paired(spark):
     assert (diff["lo"], diff["hi"], diff["verdict"]) == (0.0, 0.0, "cannot distinguish")
     again = M.paired_bootstrap(a.unionByName(b), ["a", "b"], repeats=25, seed=42)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, boot.collect()))
+    shuffled = M.paired_bootstrap(a.unionByName(b), ["a", "b"], repeats=25, seed=42, broadcast_rows=0)
+    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, boot.collect()))
 
 
 def test_golden_bootstrap_of_identical_models(spark):

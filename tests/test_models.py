@@ -40,6 +40,17 @@ def test_vocabulary_and_weights_match_python(experiment):
             assert weights[r["id"]][t] == pytest.approx(w, rel=1e-9)
 
 
+@pytest.mark.parametrize("cap", [1, 40, 333])
+def test_capped_vocabulary_matches_python(spark, sf0001, cap):
+    exp = Experiment(spark, sf0001, CFG.with_(max_features=cap), persist=False)
+    train = [r["text"] for r in exp.docs.where(F.col("split") == "train").select("text").collect()]
+    vocab, idf, df, tf = ref.fit_vocabulary(train, cap=cap)
+    got = {r["term"]: r for r in exp.features.vocab.table.collect()}
+    assert len(vocab) == cap and set(got) == set(vocab)
+    for term, row in got.items():
+        assert row["idx"] == vocab[term] and row["tf"] == tf[term]
+
+
 def test_naive_bayes_scores_match_python(experiment):
     docs = experiment.docs.select("id", "split", "label", "text").collect()
     train = [(r["text"], r["label"]) for r in docs if r["split"] == "train"]
