@@ -87,19 +87,20 @@ class SearchResult:
 
 
 def prepare_folds(train_docs: DataFrame, train_counts: DataFrame, cfg: ExperimentConfig,
-                  cut=lambda df: df) -> list[FoldData]:
+                  cut=lambda df: df, cut_by_id=None) -> list[FoldData]:
     """Vocabulary, IDF and weights of every fold, fitted on the fold's training part.
 
     ``train_docs``: id, label, fold; ``train_counts``: id, label, fold, term, tf.
     ``cut`` materialises the shared per-fold tables (checkpoint), so every
-    candidate starts from stored weights instead of recomputing the fold.
+    candidate starts from stored weights instead of recomputing the fold;
+    ``cut_by_id`` does so for the weights keeping their partitioning by id.
     """
     folds: list[FoldData] = []
     for k in range(cfg.cv_folds):
         fs = fit_features(train_docs, train_counts, F.col("fold") != k, ["id"], cfg, carry=["label", "fold"])
         vocab = cut(fs.vocab.table)
         v = Vocabulary(table=vocab, n_docs=fs.vocab.n_docs)
-        weights = cut(tfidf(train_counts, v, ["id"], cfg, carry=["label", "fold"]))
+        weights = (cut_by_id or cut)(tfidf(train_counts, v, ["id"], cfg, carry=["label", "fold"]))
         folds.append(FoldData(k=k, features=FeatureSet(vocab=v, weights=weights), vocabulary_size=vocab.count()))
     return folds
 

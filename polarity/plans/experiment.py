@@ -36,7 +36,7 @@ from polarity.operators import metrics as M
 from polarity.operators import tuning as TU
 from polarity.operators.models import (LinearTextModel, fit_linear, fit_naive_bayes, naive_bayes_parameters,
                                        training_vectors)
-from polarity.session import cut_lineage, new_run_dir, read_table, spread_small_scan
+from polarity.session import cut_lineage, new_run_dir, read_table, shuffle_partitions, spread_small_scan
 from polarity.sources import reviews as R
 
 KEYS = ["id"]
@@ -67,6 +67,10 @@ class Experiment:
     def cut(self, df: DataFrame) -> DataFrame:
         return cut_lineage(df) if self.persist else df
 
+    def cut_by_id(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a table hash-partitioned by id, keeping that partitioning."""
+        return cut_lineage(df, keep_partitioning=True) if self.persist else df
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
@@ -93,12 +97,12 @@ class Experiment:
     def docs(self) -> DataFrame:
         """The clean table with folds, hash-partitioned by id for the per-document steps."""
         folded = TU.assign_folds(self.clean, self.cfg.cv_folds, self.cfg.seed)
-        return self.cut(folded.repartition(*KEYS))
+        return self.cut_by_id(folded.repartition(shuffle_partitions(self.spark), *KEYS))
 
     @cached_property
     def counts(self) -> DataFrame:
         """Term counts of every clean review: id, split, label, fold, term, tf."""
-        return self.cut(FT.term_counts(self.docs, KEYS, self.cfg.ngram_max, carry=DOC_CARRY))
+        return self.cut_by_id(FT.term_counts(self.docs, KEYS, self.cfg.ngram_max, carry=DOC_CARRY))
 
     @property
     def train_docs(self) -> DataFrame:
@@ -168,7 +172,8 @@ class Experiment:
             if self._folds is None:
                 docs = self.train_docs.select("id", "label", "fold")
                 counts = self.train_counts.select("id", "label", "fold", "term", "tf")
-                self._folds = TU.prepare_folds(docs, counts, self.cfg, cut=self.cut)
+                self._folds = TU.prepare_folds(docs, counts, self.cfg, cut=self.cut,
+                                               cut_by_id=self.cut_by_id)
             return self._folds
 
     def search(self, models: tuple[str, ...]) -> TU.SearchResult:

@@ -9,6 +9,7 @@ a machine-local folder: when the setting is missing it raises.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,17 @@ def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count.
+
+    Tables partitioned by a key with this explicit count keep that partitioning
+    through a checkpoint (adaptive execution does not merge a repartition whose
+    count is given), so later aggregations and joins on the key run without
+    another shuffle.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
@@ -57,7 +69,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{storage_root(spark)}/checkpoints")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage."""
+_PLANNING_LOCK = threading.Lock()
+
+
+def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    With ``keep_partitioning`` the checkpoint records the hash partitioning
+    of ``df`` (for example ``repartition(n, "id")``), so later aggregations and
+    joins on that key read it without a shuffle. Adaptive execution reports a
+    finished plan's partitioning as unknown, so it is paused for this one action
+    (the result is the same; only the recorded partitioning differs).
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if not keep_partitioning:
+        return df.checkpoint(eager=True)
+    conf = df.sparkSession.conf
+    with _PLANNING_LOCK:
+        before = conf.get("spark.sql.adaptive.enabled")
+        conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            conf.set("spark.sql.adaptive.enabled", before)
