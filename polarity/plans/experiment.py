@@ -114,15 +114,25 @@ class Experiment:
 
     # -- features on the full training split ------------------------------------------
     @cached_property
-    def features(self) -> FT.FeatureSet:
+    def vocab(self) -> FT.Vocabulary:
+        """Vocabulary and IDF fitted on the training split only."""
         train = F.col("split") == "train"
-        fs = FT.fit_features(self.docs, self.counts, train, KEYS, self.cfg, carry=DOC_CARRY)
-        vocab = FT.Vocabulary(table=self.cut(fs.vocab.table), n_docs=fs.vocab.n_docs)
-        return FT.FeatureSet(vocab=vocab, weights=FT.tfidf(self.counts, vocab, KEYS, self.cfg, carry=DOC_CARRY))
+        fitted = FT.fit_vocabulary(self.counts.where(train), FT.count_docs(self.docs.where(train)), self.cfg)
+        return FT.Vocabulary(table=self.cut(fitted.table), n_docs=fitted.n_docs)
+
+    @cached_property
+    def features(self) -> FT.FeatureSet:
+        """Weights of every clean review under the training vocabulary.
+
+        Read by the naive Bayes fits, the training vectors and test scoring:
+        stored once, still partitioned by id.
+        """
+        weights = self.cut_by_id(FT.tfidf(self.counts, self.vocab, KEYS, self.cfg, carry=DOC_CARRY))
+        return FT.FeatureSet(vocab=self.vocab, weights=weights)
 
     @cached_property
     def vocabulary_size(self) -> int:
-        return self.features.vocab.table.count()
+        return self.vocab.table.count()
 
     @cached_property
     def train_rows(self) -> int:
@@ -137,11 +147,17 @@ class Experiment:
         return naive_bayes_parameters(self.features, self.docs, F.col("split") == "train", alpha)
 
     def test_predictions(self, model: LinearTextModel) -> DataFrame:
-        """id, model, label, prediction, score over every clean test review."""
+        """id, model, label, prediction, score over every clean test review.
+
+        Every refitted model shares the full-training vocabulary, so the test
+        reviews' stored weights are joined to the model table directly.
+        """
         test = self.docs.where(F.col("split") == "test").select("id", "label")
-        preds = model.predictions(self.counts.where(F.col("split") == "test").select("id", "term", "tf"),
-                                  test, KEYS, self.cfg)
-        return preds.select("id", F.lit(model.name).alias("model"), "label", "prediction", "score")
+        weights = self.features.weights.where(F.col("split") == "test")
+        margins = model.margins_from_weights(weights, test, KEYS, self.cfg)
+        return margins.select("id", F.lit(model.name).alias("model"), "label",
+                              (F.col("margin") > 0).cast("int").alias("prediction"),
+                              model.score_column().alias("score"))
 
     @cached_property
     def nb_test_predictions(self) -> DataFrame:

@@ -205,7 +205,7 @@ def doc_frequency(spark, tables_dir):
 
 
 def build_vocabulary(spark, tables_dir):
-    return experiment(spark, tables_dir).features.vocab.table
+    return experiment(spark, tables_dir).vocab.table
 
 
 def tfidf_features(spark, tables_dir):
