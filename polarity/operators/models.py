@@ -169,8 +169,10 @@ def fit_naive_bayes(features: FeatureSet, docs: DataFrame, fit_filter: F.Column,
 
 # -- linear models (MLlib) --------------------------------------------------------
 
-@F.udf(VectorUDT())
+@F.udf(VectorUDT(), useArrow=True)
 def _sparse(size, indices, weights):
+    # Spark SQL has no sparse-vector constructor; Arrow batches carry the
+    # index and weight arrays to the Python worker.
     return SparseVector(size, indices, weights)
 
 
