@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from polarity.operators import audit as A
 from polarity.session import read_table
 from polarity.sources.reviews import ingest_review_files
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 SCHEMA = "id string, split string, label int, rating int, text string"
 

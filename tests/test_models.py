@@ -11,7 +11,7 @@ from polarity.operators import tuning as TU
 from polarity.operators.models import LinearTextModel, fit_linear, fit_naive_bayes
 from polarity.operators.scoring import score_texts
 from polarity.plans.experiment import Experiment
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 CFG = DEFAULT_CONFIG
 

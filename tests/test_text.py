@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from polarity.functions import text as T
 from polarity.session import read_table
 from polarity.sources.reviews import ingest_review_files
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 
 def _clean(spark, values):
