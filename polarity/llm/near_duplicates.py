@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from polarity.llm import arrays
 from polarity.llm.graph import components
+from polarity.llm.storage import stored
 from polarity.session import cut_lineage, read_table
 
 #: Two sets link when 100 * shared >= PERCENT * all.
@@ -36,8 +37,10 @@ PERCENT = 75
 SHARE = 0.4
 #: Documents for each bucket of that count, and shingles gathered before a task passes them on.
 BUCKET_DOCUMENTS, GATHERED = 2000, 1_000_000
-#: Cost of verifying a candidate, in index entries.
-VERIFY_COST = 50
+#: Cost of a candidate, in index entries.
+CANDIDATE_COST = 5
+#: Cells of a set's histogram, by which most false candidates are told.
+CELLS = 256
 
 
 def set_key(own: np.ndarray) -> int:
@@ -138,7 +141,7 @@ def segments(band: int, sets: int) -> tuple[int, int]:
     def cost(count: int) -> float:
         tolerant, mean = most + 1 - count, size / count
         chance = math.exp(-2 * mean) * (count - tolerant + tolerant * (1 + 2 * mean))
-        return sets * (count + tolerant * mean) + VERIFY_COST * sets ** 2 / 2 * chance
+        return sets * (count + tolerant * mean) + CANDIDATE_COST * sets ** 2 / 2 * chance
 
     least = -(-(most + 1) // 2)
     count = min(sorted({least + k * (most + 1 - least) // 12 for k in range(13)}), key=cost)
@@ -178,25 +181,42 @@ def _index(sets: DataFrame, plan: dict[int, tuple[int, int]]) -> DataFrame:
     return sets.select("key", "shingles").mapInArrow(indexed, "entry long, key long, size long, partial boolean")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of keys whose sets are similar enough."""
+def _histogram(own: np.ndarray) -> bytes:
+    """How many shingles fall into each cell, up to 255."""
+    cells = np.bincount((own >> np.uint64(20)).astype(np.int64) % CELLS, minlength=CELLS)
+    return np.minimum(cells, 255).astype(np.uint8).tobytes()
+
+
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out pairs whose histograms differ in more shingles than similar sets can."""
+    for batch in batches:
+        for part in (batch.slice(k, 4096) for k in range(0, batch.num_rows, 4096)):
+            left, right = (np.frombuffer(b"".join(part.column(n).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16) for n in ("left", "right"))
+            sizes = part.column("size_a").to_numpy() + part.column("size_b").to_numpy()
+            keep = np.abs(left - right).sum(axis=1, dtype=np.int64) * (100 + PERCENT) <= sizes * (100 - PERCENT)
+            yield part.select(["a", "b"]).filter(pa.array(keep))
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                left, right = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([left, right]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= PERCENT * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda key, name: sets.select(F.col("key").alias(key), F.col("shingles").alias(name))
-    return cut_lineage(pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").mapInArrow(compared, "a long, b long"))
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = []
+        for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
+            both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right)]), kind="stable")
+            shared = int((both[1:] == both[:-1]).sum())
+            keep.append(100 * shared >= PERCENT * (len(both) - shared))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of keys whose sets are similar enough."""
+    side = lambda key, column, *more: sets.select(F.col("key").alias(key), F.col(column).alias("left" if key == "a" else "right"), *more)
+    plausible = (pairs.join(side("a", "histogram", F.col("size").alias("size_a")), "a").join(side("b", "histogram", F.col("size").alias("size_b")), "b")
+                 .mapInArrow(_plausible, "a long, b long"))
+    return cut_lineage(plausible.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").mapInArrow(_similar, "a long, b long"))
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    """Links between sets that leave no two linked sets unconnected.
+def _groups(sets: DataFrame) -> DataFrame:
+    """Connected components of the similar sets.
 
     Sets that share an index entry are first compared with the smallest key
     among them only, which joins large groups of copies at once. After that,
@@ -204,21 +224,24 @@ def _links(sets: DataFrame) -> DataFrame:
     """
     counts = dict(sets.groupBy("band").count().collect())
     plan = {b: segments(b, counts.get(b, 0) + counts.get(b - 1, 0)) for b in counts}
-    entries = cut_lineage(_index(sets, plan))
+    entries = _index(sets, plan)
     near = lambda a, b: (F.greatest(a, b) * PERCENT <= F.least(a, b) * 100)
     first = (entries.groupBy("entry").agg(F.min(F.when(~F.col("partial"), F.struct("key", "size"))).alias("first"), F.count("*").alias("n"))
              .filter("n > 1 and first is not null").select("entry", "first"))
-    pairs = (entries.join(first, "entry").filter((F.col("key") != F.col("first.key")) & near(F.col("size"), F.col("first.size")))
-             .select(F.greatest("key", "first.key").alias("a"), F.least("key", "first.key").alias("b")).distinct())
-    pairs = cut_lineage(pairs)
+    shared = stored(entries.join(first, "entry"), "shared-entries")
+    pairs = cut_lineage(shared.filter((F.col("key") != F.col("first.key")) & near(F.col("size"), F.col("first.size")))
+                        .select(F.greatest("key", "first.key").alias("a"), F.least("key", "first.key").alias("b")).distinct())
     links = _verified(pairs, sets)
-    grouped = entries.join(components(links), F.col("key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "key"))
-    open_entries = grouped.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("entry")
-    left = cut_lineage(grouped.join(open_entries, "entry").select("entry", "key", "size", "partial", "component"))
+    groups = components(links)
+    left = (shared.drop("first").join(groups, F.col("key") == F.col("node"), "left")
+            .select("entry", "key", "size", "partial", F.coalesce("component", "key").alias("component")))
+    mixed = left.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("entry")
+    left = left.join(mixed, "entry")
     right = left.select("entry", *[F.col(c).alias(f"{c}_b") for c in left.columns[1:]])
     more = (left.join(right, "entry").filter("component < component_b and not (partial and partial_b)").filter(near(F.col("size"), F.col("size_b")))
             .select(F.greatest("key", "key_b").alias("a"), F.least("key", "key_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
-    return links.unionByName(_verified(more, sets))
+    more = _verified(more, sets)
+    return groups if more.isEmpty() else components(links.unionByName(more))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -240,11 +263,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         for batch in arrays.slices(batches, "text"):
             own = [(k, s) for k, s in zip(batch.column("key").to_pylist(), arrays.shingle_sets(batch.column("text")), strict=True) if len(s) and set_key(s) == k]
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in own], pa.int64()), pa.array([s.tobytes() for _, s in own], pa.binary()),
-                                              pa.array([int(np.searchsorted(BANDS, len(s), side="right")) - 1 for _, s in own], pa.int32())], ["key", "shingles", "band"])
+                                              pa.array([_histogram(s) for _, s in own], pa.binary()), pa.array([len(s) for _, s in own], pa.int64()),
+                                              pa.array([int(np.searchsorted(BANDS, len(s), side="right")) - 1 for _, s in own], pa.int32())],
+                                             ["key", "shingles", "histogram", "size", "band"])
 
-    sets = named.join(holders, "doc_id").select("key", "text").mapInArrow(with_sets, "key long, shingles binary, band int")
-    sets = cut_lineage(sets.dropDuplicates(["key"]))
-    groups = components(_links(sets))
+    sets = named.join(holders, "doc_id").select("key", "text").mapInArrow(with_sets, "key long, shingles binary, histogram binary, size long, band int")
+    sets = stored(sets.dropDuplicates(["key"]), "shingle-sets")
+    groups = _groups(sets)
     keyed = (keyed.join(groups, F.col("key") == F.col("node"), "left")
              .withColumn("group", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "key"))))
     smallest = keyed.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).filter("n > 1").drop("n")
