@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +37,13 @@ PERCENT = 75
 #: Part of the universe in which shingles without a second holder are counted.
 SHARE = 0.4
 #: Documents for each bucket of that count, and shingles gathered before a task passes them on.
-BUCKET_DOCUMENTS, GATHERED = 2000, 1_000_000
-#: Cost of a candidate, in index entries.
-CANDIDATE_COST = 5
+BUCKET_DOCUMENTS, GATHERED = 8000, 1_000_000
 #: Cells of a set's histogram, by which most false candidates are told.
 CELLS = 256
+#: Cost of a candidate, in index entries. Large sets have to be read, as their histograms tell little.
+CANDIDATE_COST, LARGE_SET = 10, 8 * CELLS
+#: Bits of the filter that tells which sets to keep from the second scan: 4 MB, whatever the input.
+FILTER_BITS = 1 << 25
 
 
 def set_key(own: np.ndarray) -> int:
@@ -48,13 +51,6 @@ def set_key(own: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True) & ~1
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.slices(batches, "text"):
-        sets = arrays.shingle_sets(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                                          pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "key"])
-
-
 def _partnered(documents: DataFrame, buckets: int) -> DataFrame:
     """Keys of the sets that may have a partner.
 
@@ -63,7 +59,7 @@ def _partnered(documents: DataFrame, buckets: int) -> DataFrame:
     holds too. A task settles the shingles that repeat among its own sets, so
     a shingle in very many documents reaches its bucket twice from each task.
     """
-    schema = "bucket int, shingles binary, holders binary, gains binary, keys binary"
+    schema = "bucket int, shingles binary, holders binary, counts binary, gains binary, keys binary"
     limit = np.uint64(int(SHARE * 2 ** 64))
 
     def gathered(own: dict[int, tuple[np.ndarray, int]]) -> pa.RecordBatch:
@@ -79,15 +75,17 @@ def _partnered(documents: DataFrame, buckets: int) -> DataFrame:
         # Repeated ones go on with two holders that need no answer. A holder that wants one is sent as an odd number.
         sent = ~repeated | (rank < 2)
         shingles, holders, silent = shingles[sent], holders[sent], repeated[sent]
-        place, home = (shingles % np.uint64(buckets)).astype(np.int64), keys % buckets
-        order, homes = np.argsort(place, kind="stable"), np.argsort(home, kind="stable")
-        cut, home_cut = (np.searchsorted(x, np.arange(buckets + 1)) for x in (place[order], home[homes]))
+        # By bucket and holder: each holder's name stands before its shingles once.
+        name, place, home = keys[holders] | ~silent, (shingles % np.uint64(buckets)).astype(np.int64), keys % buckets
+        order, homes = np.lexsort((name, place)), np.argsort(home, kind="stable")
+        name, place = name[order], place[order]
         value = (shingles // np.uint64(buckets))[order].astype(np.uint32)
-        name = (keys[holders] | ~silent)[order]
-        gains, keys = gains[homes].astype(np.int32), keys[homes]
-        parts = lambda x, at: [x[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array(np.arange(buckets), pa.int32()), *(pa.array(p, pa.binary()) for p in (parts(value, cut), parts(name, cut), parts(gains, home_cut), parts(keys, home_cut)))],
-                                          [f.split()[0] for f in schema.split(", ")])
+        starts = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (place[1:] != place[:-1]))[:len(name)])
+        counts = np.diff(np.append(starts, len(name))).astype(np.uint32)
+        cut, name_cut, home_cut = (np.searchsorted(x, np.arange(buckets + 1)) for x in (place, place[starts], home[homes]))
+        parts = lambda x, at: pa.array([x[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
+        columns = [parts(value, cut), parts(name[starts], name_cut), parts(counts, name_cut), parts(gains[homes].astype(np.int32), home_cut), parts(keys[homes], home_cut)]
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(buckets), pa.int32()), *columns], [f.split()[0] for f in schema.split(", ")])
 
     def watched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, size = {}, 0
@@ -105,7 +103,7 @@ def _partnered(documents: DataFrame, buckets: int) -> DataFrame:
 
     def answered(group: pd.DataFrame) -> pd.DataFrame:
         join = lambda name, kind: np.frombuffer(b"".join(group[name]), kind)
-        shingles, holders = join("shingles", np.uint32), join("holders", np.int64)
+        shingles, holders = join("shingles", np.uint32), np.repeat(join("holders", np.int64), join("counts", np.uint32))
         order = np.lexsort((holders, shingles))
         shingles, holders = shingles[order], holders[order]
         # Shingles with two different holders, by the first and last holder of each.
@@ -141,7 +139,7 @@ def segments(band: int, sets: int) -> tuple[int, int]:
     def cost(count: int) -> float:
         tolerant, mean = most + 1 - count, size / count
         chance = math.exp(-2 * mean) * (count - tolerant + tolerant * (1 + 2 * mean))
-        return sets * (count + tolerant * mean) + CANDIDATE_COST * sets ** 2 / 2 * chance
+        return sets * (count + tolerant * mean) + (CANDIDATE_COST + size // 4 * (size > LARGE_SET)) * sets ** 2 / 2 * chance
 
     least = -(-(most + 1) // 2)
     count = min(sorted({least + k * (most + 1 - least) // 12 for k in range(13)}), key=cost)
@@ -224,7 +222,7 @@ def _groups(sets: DataFrame) -> DataFrame:
     """
     counts = dict(sets.groupBy("band").count().collect())
     plan = {b: segments(b, counts.get(b, 0) + counts.get(b - 1, 0)) for b in counts}
-    entries = _index(sets, plan)
+    entries = _index(sets, plan).repartition("entry")  # one shuffle for both uses
     near = lambda a, b: (F.greatest(a, b) * PERCENT <= F.least(a, b) * 100)
     first = (entries.groupBy("entry").agg(F.min(F.when(~F.col("partial"), F.struct("key", "size"))).alias("first"), F.count("*").alias("n"))
              .filter("n > 1 and first is not null").select("entry", "first"))
@@ -244,6 +242,17 @@ def _groups(sets: DataFrame) -> DataFrame:
     return groups if more.isEmpty() else components(links.unionByName(more))
 
 
+def _key_filter(keys: DataFrame) -> Broadcast:
+    """A bitmap in which every key's bit is set, built in parts by the tasks."""
+    bit = F.pmod(F.shiftright("key", 1), F.lit(FILTER_BITS)) + 1  # Spark counts the bits of its bitmaps from 1
+    parts = (keys.withColumn("part", F.bitmap_bucket_number(bit)).groupBy("part")
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
+    whole = bytearray(FILTER_BITS // 8)
+    for row in parts:
+        whole[(row["part"] - 1) * 4096:row["part"] * 4096] = row["bits"]
+    return keys.sparkSession.sparkContext.broadcast(bytes(whole))
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """The group of near duplicates of each document.
 
@@ -254,23 +263,32 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     with nothing; neither do rows with a null doc_id, whose component is null.
     Repeated rows are returned as often as given.
     """
-    keyed = cut_lineage(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_keys, "doc_id long, n_shingles long, key long"))
-    named = documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
-    partnered = _partnered(named, keyed.count() // BUCKET_DOCUMENTS + 16)
-    holders = keyed.join(partnered, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    partnered = cut_lineage(_partnered(documents.filter("doc_id is not null"), documents.count() // BUCKET_DOCUMENTS + 16))
+    schema = "doc_id long, size long, key long, shingles binary, histogram binary, band int"
+    wanted = _key_filter(partnered)
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in arrays.slices(batches, "text"):
-            own = [(k, s) for k, s in zip(batch.column("key").to_pylist(), arrays.shingle_sets(batch.column("text")), strict=True) if len(s) and set_key(s) == k]
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in own], pa.int64()), pa.array([s.tobytes() for _, s in own], pa.binary()),
-                                              pa.array([_histogram(s) for _, s in own], pa.binary()), pa.array([len(s) for _, s in own], pa.int64()),
-                                              pa.array([int(np.searchsorted(BANDS, len(s), side="right")) - 1 for _, s in own], pa.int32())],
-                                             ["key", "shingles", "histogram", "size", "band"])
-
-    sets = named.join(holders, "doc_id").select("key", "text").mapInArrow(with_sets, "key long, shingles binary, histogram binary, size long, band int")
-    sets = stored(sets.dropDuplicates(["key"]), "shingle-sets")
-    groups = _groups(sets)
-    keyed = (keyed.join(groups, F.col("key") == F.col("node"), "left")
+            rows = []
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), arrays.shingle_sets(batch.column("text")), strict=True):
+                key = set_key(own) if len(own) else None
+                bit = (key or 0) // 2 % FILTER_BITS
+                if key is None or doc_id is None or key in seen or not wanted.value[bit >> 3] >> (bit & 7) & 1:
+                    rows.append((doc_id, len(own), key, None, None, None))
+                else:
+                    seen.add(key)
+                    rows.append((doc_id, len(own), key, own.tobytes(), _histogram(own), int(np.searchsorted(BANDS, len(own), side="right")) - 1))
+            if len(seen) > GATHERED:
+                seen.clear()
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int32()]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, map(list, zip(*rows, strict=True)), kinds)), [f.split()[0] for f in schema.split(", ")])
+
+    keyed = stored(documents.mapInArrow(with_sets, schema), "shingle-sets")
+    sets = keyed.filter("shingles is not null").drop("doc_id").join(partnered, "key", "left_semi").dropDuplicates(["key"])
+    groups = _groups(stored(sets, "partnered-sets"))
+    keyed = (keyed.select("doc_id", F.col("size").alias("n_shingles"), "key").join(groups, F.col("key") == F.col("node"), "left")
              .withColumn("group", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "key"))))
     smallest = keyed.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).filter("n > 1").drop("n")
     return keyed.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
