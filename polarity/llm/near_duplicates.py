@@ -38,10 +38,8 @@ PERCENT = 75
 SHARE = 0.4
 #: Documents for each bucket of that count, and shingles gathered before a task passes them on.
 BUCKET_DOCUMENTS, GATHERED = 8000, 1_000_000
-#: Cells of a set's histogram, by which most false candidates are told.
-CELLS = 256
-#: Cost of a candidate, in index entries. Large sets have to be read, as their histograms tell little.
-CANDIDATE_COST, LARGE_SET = 10, 8 * CELLS
+#: Cost of a candidate, in index entries, and the shingles that add one more.
+CANDIDATE_COST, COST_SHINGLES = 3, 100
 #: Bits of the filter that tells which sets to keep from the second scan: 4 MB, whatever the input.
 FILTER_BITS = 1 << 25
 
@@ -139,7 +137,7 @@ def segments(band: int, sets: int) -> tuple[int, int]:
     def cost(count: int) -> float:
         tolerant, mean = most + 1 - count, size / count
         chance = math.exp(-2 * mean) * (count - tolerant + tolerant * (1 + 2 * mean))
-        return sets * (count + tolerant * mean) + (CANDIDATE_COST + size // 4 * (size > LARGE_SET)) * sets ** 2 / 2 * chance
+        return sets * (count + tolerant * mean) + (CANDIDATE_COST + size / COST_SHINGLES) * sets ** 2 / 2 * chance
 
     least = -(-(most + 1) // 2)
     count = min(sorted({least + k * (most + 1 - least) // 12 for k in range(13)}), key=cost)
@@ -180,19 +178,23 @@ def _index(sets: DataFrame, plan: dict[int, tuple[int, int]]) -> DataFrame:
 
 
 def _histogram(own: np.ndarray) -> bytes:
-    """How many shingles fall into each cell, up to 255."""
-    cells = np.bincount((own >> np.uint64(20)).astype(np.int64) % CELLS, minlength=CELLS)
-    return np.minimum(cells, 255).astype(np.uint8).tobytes()
+    """How many shingles fall into each cell, up to 255; about four shingles to a cell."""
+    cells = 1 << max(5, (len(own) // 4).bit_length())
+    counts = np.bincount((own >> np.uint64(20)).astype(np.int64) % cells, minlength=cells)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
 def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Leave out pairs whose histograms differ in more shingles than similar sets can."""
     for batch in batches:
-        for part in (batch.slice(k, 4096) for k in range(0, batch.num_rows, 4096)):
-            left, right = (np.frombuffer(b"".join(part.column(n).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16) for n in ("left", "right"))
-            sizes = part.column("size_a").to_numpy() + part.column("size_b").to_numpy()
-            keep = np.abs(left - right).sum(axis=1, dtype=np.int64) * (100 + PERCENT) <= sizes * (100 - PERCENT)
-            yield part.select(["a", "b"]).filter(pa.array(keep))
+        keep = []
+        sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+        for left, right, size in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), sizes.tolist(), strict=True):
+            cells = min(len(left), len(right))
+            # The larger histogram is folded onto the cells of the smaller one. Full cells tell nothing.
+            a, b = (np.frombuffer(x, np.uint8).reshape(-1, cells).sum(axis=0, dtype=np.int64) for x in (left, right))
+            keep.append(b"\xff" in left or b"\xff" in right or int(np.abs(a - b).sum()) * (100 + PERCENT) <= size * (100 - PERCENT))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +208,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of keys whose sets are similar enough."""
+    """The pairs of keys whose sets are similar enough. Histograms tell most of the others."""
     side = lambda key, column, *more: sets.select(F.col("key").alias(key), F.col(column).alias("left" if key == "a" else "right"), *more)
     plausible = (pairs.join(side("a", "histogram", F.col("size").alias("size_a")), "a").join(side("b", "histogram", F.col("size").alias("size_b")), "b")
                  .mapInArrow(_plausible, "a long, b long"))
