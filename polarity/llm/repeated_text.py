@@ -71,6 +71,15 @@ def _first_of(sorted_groups: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(new, np.arange(len(sorted_groups)), 0)) if len(new) else np.empty(0, np.int64)
 
 
+def _packed(own: np.ndarray) -> bytes:
+    """Segments byte by byte: all first bytes, then all second ones. The many small numbers then compress well."""
+    return own.view(np.uint8).reshape(len(own), _SEGMENT.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(_SEGMENT.itemsize, -1).T).view(_SEGMENT).ravel()
+
+
 def _settle(own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort segments and tell the repeats of a whole segment, the first ones, and which anchors have differing segments."""
     own = own[np.lexsort((own["start"], own["doc"], own["content"], own["anchor"]))]
@@ -108,7 +117,7 @@ def _repeated_segments(documents: DataFrame, buckets: int) -> DataFrame:
             edge = np.append(start[1:] != start[:-1], True)[:len(settled)]
             last_content = content[edge][np.cumsum(np.append(0, edge[:-1]))] if len(settled) else content
             settled["silent"] = mixed
-            rows.append(settled[np.where(mixed, (np.arange(len(settled)) == start) | (np.arange(len(settled)) == last_content), ~repeat)].tobytes())
+            rows.append(_packed(settled[np.where(mixed, (np.arange(len(settled)) == start) | (np.arange(len(settled)) == last_content), ~repeat)]))
         kinds = [pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()]
         yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(rows, pa.binary()), *(pa.nulls(buckets, k) for k in kinds[2:])], names)
         columns = [np.concatenate([f[n] for f in found]) for n in names[2:]]
@@ -132,7 +141,7 @@ def _repeated_segments(documents: DataFrame, buckets: int) -> DataFrame:
             yield from passed_on(parts, places)
 
     def settled(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_found(*_settle(np.frombuffer(b"".join(group["segments"]), _SEGMENT))))
+        return pd.DataFrame(_found(*_settle(np.concatenate([_unpacked(data) for data in group["segments"]]))))
 
     sent = stored(documents.mapInArrow(cut, schema), "segments")
     found = sent.filter("bucket is not null").select("bucket", "segments").groupBy("bucket").applyInPandas(settled, "doc_id long, start long, windows int, offset int, open boolean")
