@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A labelled review path: split, sentiment, review number and star rating.
-REVIEW_PATH = r"^aclImdb/(train|test)/(pos|neg)/([0-9]+)_([0-9]+)\.txt$"
+REVIEW_PATH = r"^aclImdb/(train|test)/(pos|neg)/([0-9]+)_([0-9]+)\.txt\z"
 MAX_FILE_BYTES = 2_097_152
 
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Scan a directory tree into file rows with paths relative to ``root``.
+    """Scan a directory tree into file rows with paths that start at ``aclImdb``.
 
     ``root`` is the folder that contains ``aclImdb``. Every file below it is
     listed; the file bytes are loaded lazily per task by the binaryFile source.
@@ -28,12 +28,10 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .load(root))
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_extract(F.col("path"), r"^(?:file:)?/*(.*)$", 1)
-    base = prefix.lstrip("/")
+    # Whatever scheme and host the file system puts in front.
+    inside = F.regexp_extract(F.col("path"), r"(?s)/(aclImdb/.*)\z", 1)
     return files.select(
-        F.when(F.instr(rel, base) == 1, F.substring(rel, len(base) + 1, 1 << 30))
-        .otherwise(rel).alias("path"),
+        F.when(inside != "", inside).otherwise(F.col("path")).alias("path"),
         F.col("length"),
         F.col("modificationTime").alias("modification_time"),
         F.col("content"),

@@ -19,13 +19,13 @@ def _preds(spark, truth, pred, score, model="m"):
 
 
 def test_golden_metrics(spark):
-    p = _preds(spark, [0, 0, 1, 1], [0, 1, 1, 1], [0.1, 0.6, 0.8, 0.9])
+    p = _preds(spark, [1, 0, 1, 0, 0], [1, 0, 0, 1, 0], [0.7, 0.2, 0.4, 0.55, 0.3])
     c = M.confusion_matrix(p).first()
-    assert (c["tn"], c["fp"], c["fn"], c["tp"], c["n"]) == (1, 1, 0, 2, 4)
+    assert (c["tn"], c["fp"], c["fn"], c["tp"], c["n"]) == (2, 1, 1, 1, 5)
     m = M.classification_metrics(p).first()
-    assert m["recall"] == 1.0 and m["precision"] == pytest.approx(2 / 3) and m["roc_auc"] == 1.0
-    assert m["accuracy"] == 0.75
-    assert m["macro_f1"] == pytest.approx((0.8 + 2 / 3) / 2)
+    assert m["recall"] == 0.5 and m["precision"] == 0.5 and m["roc_auc"] == pytest.approx(5 / 6)
+    assert m["accuracy"] == 0.6
+    assert m["macro_f1"] == pytest.approx((0.5 + 2 / 3) / 2)
 
 
 def test_auc_ties_and_single_class(spark):
@@ -136,9 +136,9 @@ def test_bootstrap_matches_python_and_is_paired(spark):
 
 
 def test_golden_bootstrap_of_identical_models(spark):
-    truth, pred = [0, 0, 1, 1], [0, 1, 1, 1]
-    a = _preds(spark, truth, pred, [0.0] * 4, "a")
-    b = _preds(spark, truth, pred, [0.0] * 4, "b")
+    truth, pred = [1, 0, 0, 1, 0, 1], [1, 1, 0, 0, 0, 1]
+    a = _preds(spark, truth, pred, [0.5] * 6, "a")
+    b = _preds(spark, truth, pred, [0.5] * 6, "b")
     boot = M.paired_bootstrap(a.unionByName(b), ["a", "b"], repeats=100, seed=42)
     d = M.difference_ci(boot, "a").first()
     assert (d["lo"], d["hi"]) == (0.0, 0.0)

@@ -101,8 +101,8 @@ def test_folds_keep_every_row_across_many_buckets(spark):
 
 
 # A tiny corpus whose words carry the label, made up for the test.
-CORPUS = ["wonderful happy good acting", "bad awful boring acting",
-          "good wonderful interesting movie", "awful bad dull movie"] * 6
+CORPUS = ["a tender and clever story", "a clumsy and tedious mess",
+          "clever jokes and tender scenes", "tedious scenes and clumsy jokes"] * 6
 LABELS = [1, 0, 1, 0] * 6
 
 
@@ -117,7 +117,7 @@ def toy(spark):
 
 
 @pytest.mark.parametrize("name", [NAIVE_BAYES, LOGISTIC, SVM])
-def test_each_classifier_ranks_and_rejects_like_the_reference(spark, toy, name):
+def test_each_classifier_ranks_texts_and_rejects_unknown_words(spark, toy, name):
     docs, counts, fs = toy
     train = F.col("split") == "train"
     if name == NAIVE_BAYES:
@@ -125,8 +125,8 @@ def test_each_classifier_ranks_and_rejects_like_the_reference(spark, toy, name):
     else:
         model = fit_linear(name, 1.0, fs, docs, ["id"], train, CFG)
     vocab = {r["term"] for r in fs.vocab.table.collect()}
-    assert "unseenholdoutword" not in vocab
-    new = spark.createDataFrame([(1, "wonderful good unseenholdoutword"), (2, "bad awful"), (3, "未知词语")],
+    assert "zeppelins" not in vocab
+    new = spark.createDataFrame([(1, "tender clever zeppelins"), (2, "clumsy tedious"), (3, "Луна сыр")],
                                 "rid bigint, text string")
     got = {r["rid"]: r for r in score_texts(new, "rid", model, CFG).collect()}
     assert (got[1]["status"], got[1]["label"]) == ("ok", 1)
@@ -150,12 +150,12 @@ def test_search_runs_three_folds_for_every_candidate(spark, toy):
 def test_validation_statuses_in_order(spark, toy):
     docs, _, fs = toy
     model = fit_naive_bayes(fs, docs, F.col("split") == "train", 1.0)
-    texts = [(1, None), (2, "a"), (3, "x" * 10_001), (4, "<br/>  <p></p>"), (5, "zz qq"), (6, "ok good"),
+    texts = [(1, None), (2, "a"), (3, "x" * 10_001), (4, "<br/>  <p></p>"), (5, "zz qq"), (6, "ok clever"),
              (7, "ab"), (8, "g" * 10_000)]
     df = spark.createDataFrame(texts, "rid bigint, text string")
     got = {r["rid"]: (r["status"], r["n_chars"]) for r in score_texts(df, "rid", model, CFG).collect()}
     assert got == {1: ("bad_length", None), 2: ("bad_length", 1), 3: ("bad_length", 10_001),
-                   4: ("empty_after_clean", 14), 5: ("no_known_features", 5), 6: ("ok", 7),
+                   4: ("empty_after_clean", 14), 5: ("no_known_features", 5), 6: ("ok", 9),
                    7: ("no_known_features", 2), 8: ("no_known_features", 10_000)}
 
 

@@ -127,3 +127,23 @@ def test_distinct_requests_counts_deliveries_and_lateness(spark):
     assert got[1] == (3, False, "hi there", t0 + dt.timedelta(seconds=1))
     assert got[2] == (1, True, None, t0 + dt.timedelta(hours=2))
     assert got[3] == (1, False, "x", t0)
+
+
+def test_links_in_comments_and_behind_quoted_brackets(spark):
+    from polarity.sources.pages import discover_archive_link
+    good = '<a title="a > b" href="/x/aclImdb_v1.tar.gz">get</a>'
+    pages = spark.createDataFrame([(1, "http://h.example/", f'<!-- <a href="http://other.example/aclImdb_v1.tar.gz"> -->{good}'),
+                                   (2, "http://h.example/", '<!-- <a href="/aclImdb_v1.tar.gz"> -->')], "page_id long, base_url string, html string")
+    found = {r["page_id"]: (r["status"], r["url"]) for r in discover_archive_link(pages).collect()}
+    assert found == {1: ("found", "http://h.example/x/aclImdb_v1.tar.gz"), 2: ("none", None)}
+
+
+def test_file_tree_below_a_uri_and_a_path_with_a_newline(spark, tmp_path):
+    from polarity.sources import reviews
+    folder = tmp_path / "aclImdb" / "train" / "pos"
+    folder.mkdir(parents=True)
+    (folder / "7_9.txt").write_text("fine")
+    (folder / "8_9.txt\n").write_text("odd name")
+    for root in (str(tmp_path), f"file://{tmp_path}"):
+        rows = reviews.ingest_review_files(reviews.read_file_tree(spark, root)).collect()
+        assert [r["id"] for r in rows] == ["train/pos/7"]
