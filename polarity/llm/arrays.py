@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; the numpy arrays of a slice take about 60 times as much.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 SHINGLE_WORDS = 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,17 +58,18 @@ def _document_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for k in range(batch.num_rows):
             own, n = np.unique(np.concatenate([h[r[k]:r[k + 1]] for h, r in kinds]), return_counts=True)
             ids.append(own.astype(np.int32).tobytes())
-            counts.append(n.astype(np.float32).tobytes())
+            counts.append(np.minimum(n, 65535).astype(np.uint16).tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column("label").cast(pa.int32()), batch.column("position").cast(pa.int64()), pa.array(ids, pa.binary()), pa.array(counts, pa.binary())],
             ["label", "position", "ids", "counts"])
 
 
-def _train(sample: pd.DataFrame) -> pd.DataFrame:
+def _train(sample: pa.Table) -> pa.Table:
     """Softmax over averaged vectors, one document at a time; returns one number for each bucket and the bias."""
-    sample = sample.sort_values("position", kind="stable")
-    rows = [(np.frombuffer(i, np.int32), np.frombuffer(c, np.float32), int(y))
-            for i, c, y in zip(sample.ids, sample.counts, sample.label, strict=True) if len(i)]
+    # Views of the batch's own memory, in an order that doesn't depend on how rows arrive.
+    columns = (sample.column(n) for n in ("position", "ids", "counts", "label"))
+    rows = [(np.frombuffer(i.as_buffer(), np.int32), np.frombuffer(c.as_buffer(), np.uint16), y.as_py())
+            for _, i, c, y in sorted(zip(*columns, strict=True), key=lambda r: r[0].as_py()) if i.as_buffer().size]
     random = np.random.default_rng(7)
     vectors = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     output, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
@@ -77,7 +77,7 @@ def _train(sample: pd.DataFrame) -> pd.DataFrame:
     for _ in range(EPOCHS):
         for k in random.permutation(len(rows)):
             ids, counts, label = rows[k]
-            share = counts / counts.sum()
+            share = counts.astype(np.float32) / counts.sum()
             own = vectors[ids]
             hidden = share @ own
             logits = output @ hidden + bias
@@ -91,7 +91,7 @@ def _train(sample: pd.DataFrame) -> pd.DataFrame:
             bias -= rate * 0.1 * error
             done += 1
     weights = vectors @ (output[1] - output[0])
-    return pd.DataFrame({"weights": [weights.astype(np.float32).tobytes()], "bias": [float(bias[1] - bias[0])]})
+    return pa.table({"weights": pa.array([weights.astype(np.float32).tobytes()], pa.binary()), "bias": [float(bias[1] - bias[0])]})
 
 
 def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None) -> tuple[np.ndarray, float]:
@@ -109,7 +109,7 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None) -
     sample = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .select("label", "position", "text")
               .mapInArrow(_document_features, "label int, position long, ids binary, counts binary"))
-    model = sample.withColumn("model", F.lit(0)).groupBy("model").applyInPandas(_train, "weights binary, bias double").first()
+    model = sample.withColumn("model", F.lit(0)).groupBy("model").applyInArrow(_train, "weights binary, bias double").first()
     if model is None:
         return np.zeros(BUCKETS, np.float32), 0.0
     return np.frombuffer(model["weights"], np.float32), model["bias"]
