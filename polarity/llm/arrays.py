@@ -50,9 +50,14 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with at most ``limit`` text bytes (one row at least)."""
+    """Cut batches into runs of rows with at most ``limit`` text bytes (one row at least).
+
+    ``text`` names the column of the texts, or one that holds their sizes.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        column = batch.column(text)
+        sizes = column if pa.types.is_integer(column.type) else pc.binary_length(column)
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)
         ends, start = np.cumsum(sizes), 0
         while start < len(sizes):
             done = ends[start - 1] if start else 0

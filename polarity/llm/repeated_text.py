@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,22 +160,34 @@ def _trim(row: dict, shared: int, backward: bool) -> dict | None:
     return {**row, "start": row["start"] + skip, "windows": row["windows"] - skip, "offset": row["offset"] - skip, "text": row["text"][skip:]}
 
 
+def _compressed(documents: DataFrame) -> DataFrame:
+    """The documents as ``doc_id``, ``size`` (bytes of the text) and ``packed``, the compressed text: whole texts move less that way."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text"):
+            packed = [pa.compress(text.as_buffer(), "zstd", asbytes=True) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.binary_length(batch.column("text")).cast(pa.int64()), pa.array(packed, pa.binary())],
+                                             ["doc_id", "size", "packed"])
+
+    return documents.select("doc_id", "text").mapInArrow(pack, "doc_id long, size long, packed binary")
+
+
 def _texts_of(documents: DataFrame, pieces: DataFrame) -> DataFrame:
     """The open segments with their text."""
     own = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "offset")).alias("pieces"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "text"):
+        for batch in arrays.slices(batches, "size"):
             rows = []
             for row in batch.to_pylist():
-                data = row["text"].encode()
+                data = pa.decompress(row["packed"], row["size"], "zstd", asbytes=True)
                 rows += [(row["doc_id"], p["start"], p["windows"], p["offset"], data[p["start"]:p["start"] + p["windows"] + WINDOW - 1]) for p in row["pieces"]
                          if p["start"] + p["windows"] + WINDOW - 1 <= len(data)]
             columns = list(zip(*rows, strict=True)) or [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, map(list, columns), kinds)), ["doc_id", "start", "windows", "offset", "text"])
 
-    return documents.join(own, "doc_id").mapInArrow(cut, "doc_id long, start long, windows int, offset int, text binary")
+    return _compressed(documents).join(own, "doc_id").mapInArrow(cut, "doc_id long, start long, windows int, offset int, text binary")
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,10 +247,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     run = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "text"):
-            sizes, kept, removed = [], [], []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans"), strict=True):
-                data, at, runs = text.encode(), 0, []
+        for batch in arrays.slices(batches, "size"):
+            kept, removed = [], []
+            for size, packed, spans in zip(batch.column("size").to_pylist(), batch.column("packed").to_pylist(), batch.column("spans"), strict=True):
+                data, at, runs = pa.decompress(packed, size, "zstd", asbytes=True), 0, []
                 if spans.is_valid:
                     order = np.sort(np.array([(s["start"], s["end"]) for s in spans.as_py()], [("start", int), ("end", int)]))
                     for start, end in order.tolist():
@@ -250,12 +263,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 for start, end in runs:
                     parts.append(data[at:start])
                     at = end
-                sizes.append(len(data))
                 kept.append(b"".join(parts) + data[at:])
                 removed.append([{"start": a, "end": b} for a, b in runs])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, pa.list_(run))], ["doc_id", "n_bytes", "kept", "removed"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("size"), pa.array(kept, pa.binary()), pa.array(removed, pa.list_(run))], ["doc_id", "n_bytes", "kept", "removed"])
 
-    return documents.join(own, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    return _compressed(documents).join(own, "doc_id", "left").select("doc_id", "size", "packed", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
 
 
