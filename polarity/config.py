@@ -52,8 +52,28 @@ class ExperimentConfig:
     def with_(self, **changes) -> "ExperimentConfig":
         return replace(self, **changes)
 
+    def checked(self) -> "ExperimentConfig":
+        """This configuration, or a ValueError that names every setting no run can use."""
+        known = (NAIVE_BAYES, LOGISTIC, SVM)
+        rules = {
+            "cv_folds must be 2 or more": self.cv_folds >= 2,
+            "bootstrap_repeats must be 100 or more": self.bootstrap_repeats >= 100,
+            f"models must be exactly {', '.join(known)}": sorted(self.models) == sorted(known),
+            "ngram_max must be 1 or more": self.ngram_max >= 1,
+            "min_df must be 1 or more": self.min_df >= 1,
+            "max_df must be above 0 and at most 1": 0 < self.max_df <= 1,
+            "max_features must be 1 or more, or None": self.max_features is None or self.max_features >= 1,
+        }
+        broken = [rule for rule, holds in rules.items() if not holds]
+        if broken:
+            raise ValueError("; ".join(broken))
+        return self
+
 
 DEFAULT_CONFIG = ExperimentConfig()
+#: A small, quick model: single words, plain term frequency, few features.
+SMALL_CONFIG = ExperimentConfig(seed=7, cv_folds=5, min_samples=1, bootstrap_repeats=200, ngram_max=1, min_df=5,
+                                max_df=0.9, max_features=2_000, sublinear_tf=False)
 
 SPLITS = ("train", "test")
 LABELS = (0, 1)

@@ -51,8 +51,12 @@ def collapse_whitespace(text: Column) -> Column:
 
 
 def clean_text(text: Column) -> Column:
-    """The shared normalisation: tags, references, lower case, white space."""
-    return collapse_whitespace(F.lower(unescape_html(strip_tags(text))))
+    """The shared normalisation: tags, references, lower case, white space.
+
+    Only texts with an ``&`` travel to Python and back.
+    """
+    decoded = unescape_html(F.when(F.contains(text, F.lit("&")), strip_tags(text)))
+    return collapse_whitespace(F.lower(F.coalesce(decoded, strip_tags(text))))
 
 
 def text_hash(clean: Column) -> Column:

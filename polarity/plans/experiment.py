@@ -56,6 +56,7 @@ class Experiment:
         self.timings: dict[str, dict[str, float]] = {}
         self._folds: list[TU.FoldData] | None = None
         self._fold_lock = threading.Lock()
+        self.fitted_models: dict[str, LinearTextModel] = {}  # as fitted, before storage
 
     # -- storage ------------------------------------------------------------------
     @property
@@ -264,6 +265,7 @@ class Experiment:
                 model = fit_linear(row["model"], row["value"], self.features, self.docs, KEYS, train,
                                    self.cfg, vocabulary_size=self.vocabulary_size,
                                    vectors=self.train_vectors)
+            self.fitted_models[row["model"]] = model
             model.save(self.model_path(row["model"]))
             self.timings.setdefault(row["model"], {})["refit_seconds"] = time.perf_counter() - start
             return row["model"], LinearTextModel.load(self.spark, self.model_path(row["model"]))
@@ -284,24 +286,15 @@ class Experiment:
 
     @cached_property
     def all_predictions(self) -> DataFrame:
-        """Every refitted model and the baseline over the clean test rows, written by model."""
-        parts = []
-        for name, model in self.refit_models.items():
-            start = time.perf_counter()
-            p = self.test_predictions(model)
-            parts.append(p)
-            self.timings.setdefault(name, {})["predict_start"] = start
-        preds = parts[0]
-        for p in parts[1:]:
-            preds = preds.unionByName(p)
-        preds = preds.unionByName(self.baseline_predictions)
-        typed = preds.withColumn("score_type", _score_type(F.col("model")))
+        """Every refitted model and the baseline over the clean test rows, written and timed model by model."""
         path = f"{self.run_dir}/predictions"
-        start = time.perf_counter()
-        typed.write.mode("overwrite").partitionBy("model").parquet(path)
-        elapsed = time.perf_counter() - start
-        for name in self.refit_models:
-            self.timings.setdefault(name, {})["predict_and_score_seconds"] = elapsed / max(1, len(parts))
+        self.features  # shared by all models, so it counts for none of them
+        tables = {name: lambda m=model: self.test_predictions(m) for name, model in self.refit_models.items()}
+        for name, predictions in {**tables, BASELINE: lambda: self.baseline_predictions}.items():
+            start = time.perf_counter()
+            typed = predictions().withColumn("score_type", _score_type(F.col("model")))
+            typed.drop("model").write.mode("overwrite").parquet(f"{path}/model={name}")
+            self.timings.setdefault(name, {})["predict_and_score_seconds"] = time.perf_counter() - start
         return self.spark.read.parquet(path).select("id", "model", "label", "prediction", "score", "score_type")
 
     # -- evaluation -------------------------------------------------------------------------------

@@ -19,12 +19,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarity.config import BASELINE, LOGISTIC, NAIVE_BAYES, SVM, DEFAULT_CONFIG, ExperimentConfig
+from polarity.config import BASELINE, LOGISTIC, NAIVE_BAYES, SVM, DEFAULT_CONFIG, SMALL_CONFIG, ExperimentConfig
 from polarity.operators import audit as A
 from polarity.operators import features as FT
 from polarity.operators import metrics as M
 from polarity.operators import tuning as TU
+from polarity.operators.models import LinearTextModel
 from polarity.operators.scoring import rejects, score_texts
+from polarity.plans import analysis as AN
 from polarity.plans.experiment import KEYS, Experiment, extreme_weights
 from polarity.session import cut_lineage, new_run_dir, read_table, spread_small_scan
 from polarity.sources import manifest as MF
@@ -43,7 +45,8 @@ _EXPERIMENTS: dict[tuple, Experiment] = {}
 
 
 def experiment(spark: SparkSession, tables_dir: str, cfg: ExperimentConfig = DEFAULT_CONFIG) -> Experiment:
-    """The session's experiment over ``tables_dir`` (created on first use)."""
+    """The session's experiment over ``tables_dir`` (created on first use). A configuration that can't run is refused."""
+    cfg.checked()
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), cfg)
     with _LOCK:
         if key not in _EXPERIMENTS:
@@ -293,14 +296,14 @@ def select_winner(spark, tables_dir):
 
 
 def refit_selected_models(spark, tables_dir):
-    """Refit, store and reload each model; ``stored`` is true when the reloaded model scores identically."""
+    """Refit, store and reload each model; ``stored`` is true when the reloaded model scores like the fitted one."""
     e = experiment(spark, tables_dir)
     rows = []
     for name, model in e.refit_models.items():
-        loaded = model.__class__.load(spark, e.model_path(name))
-        same = e.test_predictions(model).select("id", F.col("score").alias("a")).join(
-            e.test_predictions(loaded).select("id", F.col("score").alias("b")), "id", "full_outer")
-        stored = same.where(~F.col("a").eqNullSafe(F.col("b"))).limit(1).count() == 0
+        same = e.test_predictions(e.fitted_models[name]).select("id", F.col("score").alias("a")).join(
+            e.test_predictions(model).select("id", F.col("score").alias("b")), "id", "full_outer")
+        close = F.coalesce(F.abs(F.col("a") - F.col("b")) <= 1e-9, F.lit(False))  # sums may differ in their last bits
+        stored = same.where(~close).limit(1).count() == 0
         rows.append((name, float(model.value), int(model.vocabulary_size), stored))
     return spark.createDataFrame(rows, "model string, value double, vocabulary_size bigint, stored boolean")
 
@@ -392,6 +395,60 @@ def predict_test_all_models(spark, tables_dir):
 MODEL_ORDER = (NAIVE_BAYES, LOGISTIC, SVM, BASELINE)
 
 
+def bootstrap_all_models(spark, tables_dir):
+    return experiment(spark, tables_dir).bootstrap_all.select("rep", "model", "accuracy")
+
+
+def model_agreement(spark, tables_dir):
+    e = experiment(spark, tables_dir)
+    return AN.model_agreement(e.all_predictions, list(e.refit_models))
+
+
+def _winner_tables(e: Experiment) -> dict[str, DataFrame]:
+    return {
+        "winner_differences": AN.winner_differences(e.bootstrap_all, e.all_predictions, e.winner),
+        "winner_analysis": AN.winner_analysis(e.all_predictions, e.docs.where(F.col("split") == "test"), e.load_selected()),
+    }
+
+
+def _stored_winner_table(e: Experiment, name: str) -> DataFrame:
+    table = _winner_tables(e)[name]
+    _write_table(e.spark, f"{e.run_dir}/results", name, table, "csv")
+    return table
+
+
+def winner_differences(spark, tables_dir):
+    """The winner against every other model; also stored with the exported results."""
+    return _stored_winner_table(experiment(spark, tables_dir), "winner_differences")
+
+
+def winner_analysis(spark, tables_dir):
+    """The winner by review length and its extreme terms; also stored with the exported results."""
+    return _stored_winner_table(experiment(spark, tables_dir), "winner_analysis")
+
+
+def feature_ablation(spark, tables_dir):
+    return AN.feature_ablation(experiment(spark, tables_dir))
+
+
+def configured_experiment(spark, tables_dir, cfg: ExperimentConfig = SMALL_CONFIG):
+    """A whole run under the given configuration, stored with its results; one row per model."""
+    e = experiment(spark, tables_dir, cfg)
+    A.assert_no_guard_violation(e.raw)
+    A.assert_min_samples(e.clean, cfg.min_samples)
+    A.assert_no_leakage(e.clean)
+    summary = AN.run_summary(e)
+    _write_tables(spark, f"{e.run_dir}/results", {"run_config": _config_table(e), "summary": summary}, "json")
+    return summary
+
+
+def verify_stored_results(spark, tables_dir):
+    """Audit the stored results of the whole experiment, which runs first if it has not yet."""
+    run_experiment(spark, tables_dir)
+    e = experiment(spark, tables_dir)
+    return AN.verify_stored_results(e.clean, verify_file_manifest(spark, tables_dir), e.run_dir, list(e.refit_models))
+
+
 def predictions_wide(preds: DataFrame) -> DataFrame:
     wide = preds.groupBy("id", "label").pivot("model", list(MODEL_ORDER)).agg(
         F.first("prediction").alias("prediction"), F.first("score").alias("score"))
@@ -486,23 +543,28 @@ def _write_tables(spark, root: str, tables: dict[str, DataFrame], fmt: str) -> D
     return spark.createDataFrame(rows, "table string, format string, path string, rows bigint")
 
 
+def _config_table(e: Experiment) -> DataFrame:
+    return e.spark.createDataFrame([(json.dumps(e.cfg.__dict__, default=list),)], "config string")
+
+
 def results_export(spark, tables_dir):
     """Write every result table: JSON for records, CSV for tables, Parquet for predictions."""
     e = experiment(spark, tables_dir)
-    config = spark.createDataFrame([(json.dumps(e.cfg.__dict__, default=list),)], "config string")
     root = f"{e.run_dir}/results"
     listing = _write_tables(spark, root, {
         "data_audit": e.cleaning.data_audit(),
         "selection": e.selection,
         "metrics": e.test_metrics,
-        "run_config": config,
+        "run_config": _config_table(e),
     }, "json")
     cv = {f"cv_{m}": e.cv_table.where(F.col("model") == m) for m in e.refit_models}
     listing = listing.unionByName(_write_tables(spark, root, {
         **cv,
         "model_comparison": e.model_comparison(),
-        "errors": M.error_examples(e.all_predictions.where(F.col("model") == e.winner),
-                                   e.docs.where(F.col("split") == "test")),
+        # Stored first: the few examples then go to one file without the texts' scan in that task.
+        "errors": e.cut(M.error_examples(e.all_predictions.where(F.col("model") == e.winner),
+                                         e.docs.where(F.col("split") == "test"))),
+        **_winner_tables(e),
     }, "csv"))
     return listing.unionByName(_write_tables(spark, root, {"predictions": e.all_predictions}, "parquet"))
 
@@ -533,8 +595,11 @@ def _requests(spark, tables_dir):
 
 
 def validate_score_requests(spark, tables_dir):
+    """Status of every request. It depends on the vocabulary alone, so no model is fitted."""
     e = experiment(spark, tables_dir)
-    scored = score_texts(_requests(spark, tables_dir), "request_id", e.naive_bayes(1.0), e.cfg, carry=["client_id"])
+    terms = e.vocab.table.select("term", "idx", "idf", F.lit(0.0).alias("weight"))
+    unfitted = LinearTextModel(name=NAIVE_BAYES, param="alpha", value=0.0, table=terms, bias=0.0, vocabulary_size=0)
+    scored = score_texts(_requests(spark, tables_dir), "request_id", unfitted, e.cfg, carry=["client_id"])
     return scored.select("request_id", "client_id", "status", "n_chars")
 
 
@@ -555,6 +620,10 @@ def score_requests_batch(spark, tables_dir):
         "request_id", "status", "model", "label", "score", "score_type")
 
 
+def request_drift(spark, tables_dir):
+    return AN.request_drift(experiment(spark, tables_dir), _requests(spark, tables_dir))
+
+
 def stream_rejects_batch(spark, tables_dir):
     """The rejected requests with reason and excerpt, computed in batch."""
     e = experiment(spark, tables_dir)
