@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from polarity.functions import text as T
 from polarity.operators import metrics as M
-from polarity.operators import tuning as TU
-from polarity.operators.features import FeatureSet
 from polarity.operators.models import LinearTextModel
 from polarity.operators.scoring import score_texts
 from polarity.plans.experiment import Experiment, extreme_weights
@@ -64,32 +62,6 @@ def run_summary(e: Experiment) -> DataFrame:
                     F.col("hi").alias("ci_hi"), (F.col("model") == e.winner).alias("selected")))
 
 
-def feature_ablation(e: Experiment) -> DataFrame:
-    """Best cross-validated score of each model on three feature sets: the default, single words, plain counts.
-
-    All sets use the same reviews and folds. Only training reviews are read.
-    """
-    words = Experiment(e.spark, e.tables_dir, e.cfg.with_(ngram_max=1), persist=e.persist)
-    words.docs = e.docs
-
-    def counted(fold: TU.FoldData) -> TU.FoldData:
-        vocab = fold.features.vocab
-        weights = e.train_counts.join(vocab.broadcastable(e.cfg).select("term", "idx"), "term").select(
-            "id", "label", "fold", "term", "idx", F.col("tf").cast("double").alias("weight"))
-        return TU.FoldData(k=fold.k, features=FeatureSet(vocab=vocab, weights=e.cut_by_id(weights)),
-                           vocabulary_size=fold.vocabulary_size)
-
-    def best(folds: list[TU.FoldData]) -> DataFrame:
-        docs = e.train_docs.select("id", "label", "fold")
-        scores = TU.search(docs, folds, e.grid_rows, e.cfg, e.cfg.models, cut=e.cut).scores
-        return TU.select_best_params(TU.cv_results_table(scores, e.grid, e.cfg.cv_folds), e.grid)
-
-    named = {"tfidf_words_pairs": e.best_params, "tfidf_words": best(words.folds),
-             "counts_words_pairs": best([counted(fold) for fold in e.folds])}
-    parts = [table.select(F.lit(name).alias("features"), "model", "value", "cv_macro_f1") for name, table in named.items()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
 def _unknown_share(texts: DataFrame, vocabulary: DataFrame, by: list[str]) -> DataFrame:
     """Share of the tokens of clean texts that are no term of the vocabulary, repeats counted."""
     words = (texts.select(*by, F.explode(T.tokens(F.col("text"))).alias("term"))

@@ -427,10 +427,6 @@ def winner_analysis(spark, tables_dir):
     return _stored_winner_table(experiment(spark, tables_dir), "winner_analysis")
 
 
-def feature_ablation(spark, tables_dir):
-    return AN.feature_ablation(experiment(spark, tables_dir))
-
-
 def configured_experiment(spark, tables_dir, cfg: ExperimentConfig = SMALL_CONFIG):
     """A whole run under the given configuration, stored with its results; one row per model."""
     e = experiment(spark, tables_dir, cfg)
