@@ -35,7 +35,7 @@ WINDOW, ANCHOR = 100, 32
 GATHERED, BUCKET_DOCUMENTS = 1_000_000, 2000
 _PLACE_BITS = 28
 
-_SEGMENT = np.dtype([("anchor", "<u4"), ("content", "<u4"), ("start", "<u4"), ("windows", "u1"), ("offset", "u1"), ("doc", "<i8"), ("silent", "?")])
+_SEGMENT = np.dtype([("anchor", "<u4"), ("content", "<u8"), ("start", "<u4"), ("windows", "u1"), ("offset", "u1"), ("doc", "<i8"), ("silent", "?")])
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -66,10 +66,11 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return own, starts - offsets[own], stop - starts, anchor[starts] - starts, hashes[anchor[starts]], arrays.span_hashes(data, starts, stop + WINDOW - 1)
 
 
-def _first_of(sorted_groups: np.ndarray) -> np.ndarray:
-    """For rows sorted by group: the number of each group's first row."""
-    new = np.append(True, sorted_groups[1:] != sorted_groups[:-1])[:len(sorted_groups)]
-    return np.maximum.accumulate(np.where(new, np.arange(len(sorted_groups)), 0)) if len(new) else np.empty(0, np.int64)
+def _first_of(rows: np.ndarray, *by: str) -> np.ndarray:
+    """For rows sorted by the fields ``by``: the number of the first row with the same values in them."""
+    new = np.ones(len(rows), bool)
+    new[1:] = np.any([rows[name][1:] != rows[name][:-1] for name in by], axis=0)
+    return np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0)) if len(new) else np.empty(0, np.int64)
 
 
 def _packed(own: np.ndarray) -> bytes:
@@ -84,10 +85,10 @@ def _unpacked(data: bytes) -> np.ndarray:
 def _settle(own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort segments and tell the repeats of a whole segment, the first ones, and which anchors have differing segments."""
     own = own[np.lexsort((own["start"], own["doc"], own["content"], own["anchor"]))]
-    first = _first_of(own["anchor"].astype(np.int64) << 32 | own["content"])
+    first = _first_of(own, "anchor", "content")
     # A row that stands in the input twice is no repeat of itself.
     repeat = (own["doc"] != own["doc"][first]) | (own["start"] != own["start"][first])
-    anchor = _first_of(own["anchor"])
+    anchor = _first_of(own, "anchor")
     last = np.append(anchor[1:] != anchor[:-1], True)[:len(own)]
     mixed = (own["content"][last] != own["content"][anchor[last]])[np.cumsum(np.append(0, last[:-1]))] if len(own) else np.empty(0, bool)
     return own, repeat, mixed
@@ -113,8 +114,8 @@ def _repeated_segments(documents: DataFrame, buckets: int) -> DataFrame:
             settled, repeat, mixed = _settle(own[cut[k]:cut[k + 1]])
             found.append(_found(settled, repeat, mixed))
             # Where one anchor's segments differ, two that need no answer tell the others.
-            start = _first_of(settled["anchor"])
-            content = _first_of(settled["anchor"].astype(np.int64) << 32 | settled["content"])
+            start = _first_of(settled, "anchor")
+            content = _first_of(settled, "anchor", "content")
             edge = np.append(start[1:] != start[:-1], True)[:len(settled)]
             last_content = content[edge][np.cumsum(np.append(0, edge[:-1]))] if len(settled) else content
             settled["silent"] = mixed

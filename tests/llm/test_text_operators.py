@@ -83,6 +83,13 @@ def test_repeated_text_matches_all_windows(spark, rows):
             assert row["n_bytes"] - len(row["kept"]) == sum(r["end"] - r["start"] for r in row["removed"])
 
 
+def test_unlike_text_around_a_shared_anchor_stays(spark):
+    """The texts are made up: only their middle is equal, and so are the lower 32 bits of their content hashes."""
+    rows = [(n, f"{n:034d}pgtptqsbxvyrnigkjuvddjmvwltkpctp{n:034d}") for n in (90760, 108115)]
+    found = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeated_text.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == dict(rows)
+
+
 def test_merge_gives_order_and_common_prefixes():
     pick = random.Random(4)
     for _ in range(100):
