@@ -140,6 +140,14 @@ def test_rule_spans_match_their_patterns():
         assert personal_data.rule_spans(text) == sorted((m.start(), k, m.end()) for k, p in enumerate(patterns) for m in re.finditer(p, text) if right(k, m[0]))
 
 
+def test_phone_digits_count_over_the_whole_match():
+    """The numbers are made up for this test."""
+    for gap in (" " * 70, "." * 200):
+        text = f"call +1{gap}5555550100"
+        assert personal_data.rule_spans(text) == [(5, 3, len(text))]
+        assert personal_data.rule_spans(f"+1{gap}{'5 ' * 15}") == []
+
+
 def test_redaction_and_learned_spans(spark):
     """Phone numbers and addresses are made up for this test. Some lack the plus sign that the rule needs."""
     rows = [(n, f"call {'+' if n % 4 else ''}1 ({200 + n % 700}) 555-{1000 + n} or item {n * 7919 % 100000} 12 7 {n}{n} now") for n in range(1200)]
