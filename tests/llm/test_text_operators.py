@@ -163,6 +163,15 @@ def test_redaction_and_learned_spans(spark):
     assert cleaned[5000] is None and cleaned[5001] == "" and cleaned[5002] == "mail [EMAIL]" and cleaned[1].startswith("call [PHONE] or item ")
 
 
+def test_rare_kinds_are_learned_among_many_numbers(spark, monkeypatch):
+    """Addresses are made up for this test. A few have spaces that the rule does not allow."""
+    monkeypatch.setattr(personal_data, "TRAINING_PROPOSALS", 1500)
+    mail = lambda n: f"{_text(n, 1)}{n} @ host{n}.example" if n % 10 == 0 else f"{_text(n, 1)}{n}@host{n}.example"
+    rows = [(n, f"{' '.join(f'row {n * 7919 + k * 104729} x' for k in range(60))} write to {mail(n)} soon") for n in range(600)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, SCHEMA)).filter("doc_id % 10 = 0").collect()
+    assert sum(any(s["kind"] == "email" and not s["by_rule"] for s in r["personal_data"]) for r in found) > 30
+
+
 def test_licenses(spark):
     notice = licenses.TEMPLATES[1][1]
     texts = {1: "X. All rights reserved. ALL RIGHTS RESERVED", 2: f"Intro {notice} end", 3: None, 4: "", 5: notice[:60], 6: "CC BY-NC 4.0 éall rights reserved",
