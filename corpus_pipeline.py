@@ -6,8 +6,8 @@
 4. Personal data is replaced by its kind.
 5. Sources are repeated or thinned out to equal weight, in random order.
 
-Documents without a doc_id pass stages 2 and 3 as they are: nothing can be said
-about them there.
+Documents without a doc_id pass stage 2 as they are: nothing can be said about
+them there.
 """
 
 from __future__ import annotations
@@ -19,6 +19,17 @@ from polarity.llm import decontamination, mixing, near_duplicates, personal_data
 from polarity.session import new_run_dir, read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents read from Parquet files, with a unique ``_row`` that is the same in every reading.
+
+    It joins the number of the file and the place in it: a doc_id can be null or stand twice.
+    """
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    names = sorted(row["_file"] for row in placed.select("_file").distinct().collect())
+    files = docs.sparkSession.createDataFrame([(name, n << 40) for n, name in enumerate(names)], "_file string, _first long")
+    return placed.join(F.broadcast(files), "_file").select(*docs.columns, (F.col("_first") + F.col("_place")).alias("_row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier finds likelier good than bad."""
     model = quality.fit(docs, read_table(spark, sf_dir, "labels"))
@@ -33,8 +44,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark item."""
-    found = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    found = decontamination.find_items(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
