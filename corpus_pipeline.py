@@ -6,8 +6,8 @@
 4. Personal data is replaced by its kind.
 5. Sources are repeated or thinned out to equal weight, in random order.
 
-Documents without a doc_id pass stage 2 as they are: nothing can be said about
-them there.
+Stages 2 and 3 judge each row by its text, also where a doc_id is null or stands
+for several texts.
 """
 
 from __future__ import annotations
@@ -37,9 +37,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, once."""
-    kept = near_duplicates.near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    """The document with the smallest id of each group of near duplicates, once; one without an id only if none has one.
+
+    Texts without words are near nothing: of them, only rows with the same id and text count as one.
+    """
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    wordless = F.when(F.coalesce("text", F.lit("")).rlike(r"\S"), None).otherwise(F.struct("doc_id", "text"))
+    known = rows.select("_row", "doc_id", wordless.alias("_wordless"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(known, "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.groupBy(F.when(F.col("_wordless").isNull(), F.col("component_id")), "_wordless").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,3 +29,11 @@ def test_benchmark_items_go_whatever_the_id(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(None, f"so {item} it ends"), (None, other), (7, item), (7, f"{other} 7"), (8, None)]
     assert _stage(spark, tmp_path, corpus_pipeline.keep_uncontaminated, rows) == sorted([(None, other), (7, f"{other} 7"), (8, None)], key=str)
+
+
+def test_near_copies_go_whatever_the_id(spark, tmp_path):
+    """All texts are made up for this test."""
+    first, second, third = (" ".join(f"{word}{n}" for n in range(60)) for word in ("first", "second", "third"))
+    rows = [(1, first), (1, first), (1, second), (2, f"{second} more"), (None, f"{first} more"), (None, third), (None, third), (3, ""), (3, ""), (4, ""), (4, None)]
+    kept = [(1, first), (1, second), (None, third), (3, ""), (4, ""), (4, None)]
+    assert _stage(spark, tmp_path, corpus_pipeline.keep_one_of_each, rows) == sorted(kept, key=str)
