@@ -9,26 +9,29 @@ Cleaning rules, in order:
 4. drop test rows whose text survives in train. A text that conflicted in
    train never evicts its test copy; rows never move between splits.
 
-Plan: after cleaning, every decision depends only on the rows that share one
-``text_hash``. So the whole cleaning is ONE aggregation grouped by the hash that
-computes, per split, the row count, the positive count and the smallest-id row
-(``min_by``). Survivors, conflict groups, duplicate groups, cross-split overlap
-and every audit number are projections of that per-hash table. A hot text that
-a third of the corpus repeats costs nothing extra: the partial aggregation
-collapses it to one buffer per task before the shuffle, unlike a window, which
-would pull the whole group into one task.
+Plan: every decision depends only on the rows that share one ``text_hash``, so
+the whole cleaning is ONE aggregation grouped by the hash. It carries ids,
+labels and counts but no text. Survivors, conflicts, repeats, cross-split overlap
+and every audit number are projections of its result, and the survivors are
+joined to their texts by id. A hot text that a third of the corpus repeats
+costs nothing extra: the partial aggregation collapses it to one buffer per task
+before the shuffle, unlike a window, which would pull the whole group into one
+task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from polarity.config import SPLITS
+from polarity.config import LABELS, SPLITS
 from polarity.functions import text as T
 
+CLEAN_COLUMNS = ("id", "split", "label", "rating", "text", "text_hash")
+
 
 def review_guards(raw: DataFrame) -> DataFrame:
     """Violations of the raw table: repeated ids, labels outside {0,1}, null ids."""
@@ -65,135 +68,147 @@ def review_text_profile(raw: DataFrame) -> DataFrame:
                     T.excerpt(F.col("text")).alias("excerpt")))
 
 
-def _split_stats(split: str) -> list:
-    in_split = F.col("split") == split
-    row = F.struct("id", "label", "rating", "text")
-    return [
-        F.count_if(in_split).alias(f"{split}_rows"),
-        F.count_if(in_split & (F.col("label") == 1)).alias(f"{split}_pos"),
-        F.min_by(F.when(in_split, row), F.when(in_split, F.col("id"))).alias(f"{split}_first"),
-    ]
+def cleaned_reviews(raw: DataFrame) -> DataFrame:
+    """Every raw review with its clean text, the text's hash (null for an empty text) and its number of words."""
+    clean = raw.select("id", "split", "label", "rating", T.clean_text(F.col("text")).alias("text"))
+    return clean.select("*", F.when(F.col("text") != "", T.text_hash(F.col("text"))).alias("text_hash"),
+                        T.word_count(F.col("text")).alias("words"))
 
 
-_FLAGS = ("train_conflict", "train_kept", "test_conflict", "test_kept", "test_overlap", "test_survives")
+def text_verdicts(reviews: DataFrame) -> DataFrame:
+    """What becomes of each text of a split, told by its first review.
 
+    One row per split and distinct text: the smallest ``id`` with its ``label``
+    and ``words``, ``rows`` of which ``positives``, and a ``verdict``:
 
-@dataclass
-class Cleaning:
-    """The cleaning of one raw review table, with every table derived from it.
+    * ``empty``: nothing is left after cleaning;
+    * ``conflict``: the text has both labels in this split, so all its rows go;
+    * ``overlap``: a test text that is kept in train (``train_id``);
+    * ``kept``: the first review stays, its repeats go.
 
-    ``groups`` holds one row per distinct clean text; all outputs are
-    projections of it plus the row-level counts in ``cleaned``.
+    Texts take no part in the aggregation, only their hashes do.
     """
+    stats = [F.max("words").alias("words")]
+    for split in SPLITS:
+        inside = F.col("split") == split
+        stats += [F.count_if(inside).alias(f"{split}_rows"), F.count_if(inside & (F.col("label") == 1)).alias(f"{split}_positives"),
+                  F.min(F.when(inside, F.col("id"))).alias(f"{split}_id")]
+    single = lambda s: F.col(f"{s}_positives").isin(0) | (F.col(f"{s}_positives") == F.col(f"{s}_rows"))
+    kept_in_train = (F.col("train_rows") > 0) & single("train")
+
+    def entry(split: str) -> F.Column:
+        verdict = F.when(F.col("text_hash").isNull(), "empty").when(~single(split), "conflict")
+        if split == "test":
+            verdict = verdict.when(kept_in_train, "overlap")
+        train_id = F.when(F.lit(split == "test") & kept_in_train, F.col("train_id"))
+        return F.struct(F.col(f"{split}_id").alias("id"), F.lit(split).alias("split"), (F.col(f"{split}_positives") > 0).cast("int").alias("label"), "words",
+                        F.col(f"{split}_rows").alias("rows"), F.col(f"{split}_positives").alias("positives"),
+                        verdict.otherwise("kept").alias("verdict"), train_id.alias("train_id"))
+
+    return reviews.groupBy("text_hash").agg(*stats).select("text_hash", F.inline(F.array(*map(entry, SPLITS)))).where("rows > 0")
+
+
+def audit_counts() -> dict[str, F.Column]:
+    """The numbers of the audit as aggregates over verdicts, or over rows that hold a text's verdict once."""
+    verdict, kept = F.col("verdict"), F.col("verdict") == "kept"
+    total = lambda value, when: F.coalesce(F.sum(F.when(when, value)), F.lit(0))
+    counts = {"original_rows": total(F.col("rows"), verdict.isNotNull()), "empty_removed": total(F.col("rows"), verdict == "empty"),
+              "overlap": F.count_if(verdict == "overlap"), "clean_rows": F.count_if(kept)}
+    for split in SPLITS:
+        inside = F.col("split") == split
+        counts[f"{split}_conflicting"] = total(F.col("rows"), inside & (verdict == "conflict"))
+        counts[f"{split}_duplicates"] = total(F.col("rows") - 1, inside & verdict.isin("kept", "overlap"))
+        for label in LABELS:
+            counts[f"{split}_{label}"] = F.count_if(kept & inside & (F.col("label") == label))
+        words = F.when(kept & inside, F.col("words"))
+        counts |= {f"{split}_median": F.percentile(words, F.lit(0.5)), f"{split}_p95": F.percentile(words, F.lit(0.95)),
+                   f"{split}_mean": F.avg(words.cast("double"))}
+    return counts
+
+
+def audit_row(spark: SparkSession, counts: dict) -> DataFrame:
+    """The values of ``audit_counts`` as a table of one row."""
+    kinds = [f"{name} {'double' if name.endswith(('median', 'p95', 'mean')) else 'bigint'}" for name in counts]
+    return spark.createDataFrame([tuple(counts.values())], ", ".join(kinds))
+
+
+def audit_table(counts: DataFrame) -> DataFrame:
+    """The one row of audit counts as a long table (metric, split, label, value)."""
+    col = F.col
+
+    def entry(metric: str, value: F.Column, split: str | None = None, label: int | None = None) -> F.Column:
+        return F.struct(F.lit(metric).alias("metric"), F.lit(split).cast("string").alias("split"), F.lit(label).cast("int").alias("label"),
+                        value.cast("double").alias("value"))
+
+    entries = [entry("original_rows", col("original_rows")), entry("empty_removed", col("empty_removed")),
+               entry("cross_split_test_duplicates_removed", col("overlap"), "test"), entry("clean_rows", col("clean_rows")),
+               entry("total_removed", col("original_rows") - col("clean_rows"))]
+    for split in SPLITS:
+        entries += [entry("conflicting_rows_removed", col(f"{split}_conflicting"), split), entry("duplicate_rows_removed", col(f"{split}_duplicates"), split)]
+        entries += [entry("count", col(f"{split}_{label}"), split, label) for label in LABELS]
+        entries += [entry(metric, col(f"{split}_{metric}"), split) for metric in ("median", "mean", "p95")]
+    return counts.select(F.inline(F.array(*entries))).where("value is not null")
+
+
+def counted_while_written(judged: DataFrame) -> tuple[DataFrame, Observation]:
+    """``judged`` reviews that count the audit as they are written, and the observation that holds the counts then.
+
+    Nothing is read a second time for it. A task that runs again after a failure counts once.
+    """
+    seen = Observation()
+    return judged.observe(seen, *[value.alias(name) for name, value in audit_counts().items()]), seen
 
-    cleaned: DataFrame     # id, split, label, rating, text (clean), empty rows kept
-    groups: DataFrame      # one row per non-empty text_hash: per-split stats and decisions
-    all_groups: DataFrame  # groups plus the null-hash group of empty texts
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.groups.sparkSession
+def split_rows(counts: dict) -> tuple[int, int]:
+    """Clean train and test reviews by the values of ``audit_counts``."""
+    return tuple(sum(counts[f"{split}_{label}"] for label in LABELS) for split in SPLITS)
+
+
+@dataclass
+class Cleaning:
+    """The cleaning of one raw review table: its cleaned rows and what becomes of each text."""
+
+    reviews: DataFrame   # see cleaned_reviews
+    verdicts: DataFrame  # see text_verdicts
 
     @classmethod
     def of(cls, raw: DataFrame) -> "Cleaning":
-        cleaned = raw.select("id", "split", "label", "rating",
-                             T.clean_text(F.col("text")).alias("text"))
-        # Empty texts form the group with a null hash, so the one aggregation
-        # also counts them and the cleaning UDF runs once per row.
-        hashed = cleaned.withColumn(
-            "text_hash", F.when(F.col("text") != "", T.text_hash(F.col("text"))))
-        stats = [s for split in SPLITS for s in _split_stats(split)]
-        groups = hashed.groupBy("text_hash").agg(*stats)
-        for split in SPLITS:
-            rows, pos = F.col(f"{split}_rows"), F.col(f"{split}_pos")
-            groups = (groups
-                      .withColumn(f"{split}_conflict", (pos > 0) & (pos < rows))
-                      .withColumn(f"{split}_kept", (rows > 0) & ~F.col(f"{split}_conflict")))
-        all_groups = (groups
-                      .withColumn("test_overlap", F.col("test_kept") & F.col("train_kept"))
-                      .withColumn("test_survives", F.col("test_kept") & ~F.col("train_kept")))
-        return cls(cleaned=cleaned, groups=all_groups.where(F.col("text_hash").isNotNull()),
-                   all_groups=all_groups)
-
-    def cached(self, cut) -> "Cleaning":
-        """The same cleaning with its per-hash table materialised by ``cut``."""
-        all_groups = cut(self.all_groups)
-        return Cleaning(cleaned=self.cleaned, groups=all_groups.where(F.col("text_hash").isNotNull()),
-                        all_groups=all_groups)
-
-    # -- the clean table -------------------------------------------------
+        reviews = cleaned_reviews(raw)
+        return cls(reviews, text_verdicts(reviews))
+
+    @property
+    def kept(self) -> DataFrame:
+        """The surviving reviews without their texts: id, split, label, words, text_hash."""
+        return self.verdicts.where(F.col("verdict") == "kept").select("id", "split", "label", "words", "text_hash")
+
+    def judged_reviews(self, *more: str) -> DataFrame:
+        """All reviews; the first one of each text holds its verdict, and ``more`` columns of the verdicts."""
+        told = self.verdicts.select("id", "rows", "verdict", *more)
+        return self.reviews.join(told, "id", "left")
+
     def clean_reviews(self) -> DataFrame:
         """Surviving reviews: id, split, label, rating, text, text_hash."""
-        g = self.groups
-        survivor = (F.when(F.col("train_kept"), F.struct(F.lit("train").alias("split"), F.col("train_first").alias("r")))
-                    .when(F.col("test_survives"), F.struct(F.lit("test").alias("split"), F.col("test_first").alias("r"))))
-        return (g.select("text_hash", survivor.alias("s"))
-                .where(F.col("s").isNotNull())
-                .select(F.col("s.r.id").alias("id"), F.col("s.split").alias("split"),
-                        F.col("s.r.label").alias("label"), F.col("s.r.rating").alias("rating"),
-                        F.col("s.r.text").alias("text"), "text_hash"))
+        return self.reviews.join(self.kept.select("id"), "id").select(*CLEAN_COLUMNS)
 
     # -- per-group listings ----------------------------------------------
     def label_conflicts(self) -> DataFrame:
-        parts = [self.groups.where(F.col(f"{s}_conflict")).select(
-            F.lit(s).alias("split"), "text_hash",
-            F.col(f"{s}_rows").alias("rows"), F.col(f"{s}_pos").alias("positives")) for s in SPLITS]
-        return parts[0].unionByName(parts[1])
+        return self.verdicts.where(F.col("verdict") == "conflict").select("split", "text_hash", "rows", "positives")
 
     def duplicate_groups(self) -> DataFrame:
-        parts = [self.groups.where(F.col(f"{s}_kept") & (F.col(f"{s}_rows") >= 2)).select(
-            F.lit(s).alias("split"), "text_hash",
-            F.col(f"{s}_first.id").alias("kept_id"),
-            (F.col(f"{s}_rows") - 1).alias("removed")) for s in SPLITS]
-        return parts[0].unionByName(parts[1])
+        repeated = F.col("verdict").isin("kept", "overlap") & (F.col("rows") >= 2)
+        return self.verdicts.where(repeated).select("split", "text_hash", F.col("id").alias("kept_id"), (F.col("rows") - 1).alias("removed"))
 
     def cross_split_overlap(self) -> DataFrame:
-        return self.groups.where(F.col("test_overlap")).select(
-            F.col("test_first.id").alias("test_id"), "text_hash", F.col("train_first.id").alias("train_id"))
+        return self.verdicts.where(F.col("verdict") == "overlap").select(F.col("id").alias("test_id"), "text_hash", "train_id")
 
     # -- audit -------------------------------------------------------------
-    def stage_counts(self) -> DataFrame:
-        """One row of removal counts per stage (two small aggregations)."""
-        total = F.col("train_rows") + F.col("test_rows")
-        aggs = [F.sum(total).alias("original_rows"),
-                F.sum(F.when(F.col("text_hash").isNull(), total).otherwise(0)).alias("empty_removed")]
-        for s in SPLITS:
-            aggs += [
-                F.sum(F.when(F.col(f"{s}_conflict"), F.col(f"{s}_rows")).otherwise(0)).alias(f"{s}_conflicting"),
-                F.sum(F.when(F.col(f"{s}_kept"), F.col(f"{s}_rows") - 1).otherwise(0)).alias(f"{s}_duplicates"),
-            ]
-        aggs += [F.count_if(F.col("test_overlap")).alias("overlap"),
-                 F.count_if(F.col("train_kept") | F.col("test_survives")).alias("clean_rows")]
-        nonempty = F.col("text_hash").isNotNull()
-        flags = [F.when(nonempty, F.col(c)).otherwise(False).alias(c) for c in _FLAGS]
-        return self.all_groups.select("text_hash", "train_rows", "test_rows", *flags).agg(*aggs)
+    def audit(self) -> DataFrame:
+        """One row with the counts of the audit, from the verdicts alone."""
+        return self.verdicts.agg(*[value.alias(name) for name, value in audit_counts().items()])
 
     def data_audit(self) -> DataFrame:
         """Long audit table (metric, split, label, value)."""
-        st = self.stage_counts()
-        null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("int")
-
-        def metric(name, split, col):
-            return F.struct(F.lit(name).alias("metric"), split.alias("split"), null_l.alias("label"),
-                            col.cast("double").alias("value"))
-
-        entries = [metric("original_rows", null_s, F.col("original_rows")),
-                   metric("empty_removed", null_s, F.col("empty_removed"))]
-        for s in SPLITS:
-            entries += [metric("conflicting_rows_removed", F.lit(s), F.col(f"{s}_conflicting")),
-                        metric("duplicate_rows_removed", F.lit(s), F.col(f"{s}_duplicates"))]
-        entries += [metric("cross_split_test_duplicates_removed", F.lit("test"), F.col("overlap")),
-                    metric("clean_rows", null_s, F.col("clean_rows")),
-                    metric("total_removed", null_s, F.col("original_rows") - F.col("clean_rows"))]
-        stages = st.select(F.inline(F.array(*entries)))
-
-        counts = class_counts(self.clean_reviews()).select(
-            F.lit("count").alias("metric"), "split", "label", F.col("rows").cast("double").alias("value"))
-        stats = word_length_stats(self.clean_reviews())
-        lengths = stats.select("split", F.inline(F.array(
-            *[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("median", "mean", "p95")])))
-        lengths = lengths.select("metric", "split", null_l.alias("label"), "value")
-        return stages.unionByName(counts).unionByName(lengths)
+        return audit_table(self.audit())
 
 
 def class_counts(clean: DataFrame) -> DataFrame:
@@ -207,6 +222,11 @@ def class_counts(clean: DataFrame) -> DataFrame:
                          F.try_divide(F.col("rows").cast("double"), F.nullif(split_total, F.lit(0))).alias("share"))
 
 
+def _words(clean: DataFrame) -> F.Column:
+    """Words of each review: already counted, or from its text."""
+    return F.col("words") if "words" in clean.columns else T.word_count(F.col("text"))
+
+
 def word_length_stats(clean: DataFrame) -> DataFrame:
     """Exact median, mean and p95 of words per clean review, per split.
 
@@ -214,8 +234,7 @@ def word_length_stats(clean: DataFrame) -> DataFrame:
     few thousand distinct values at most, so the exact answer stays cheap at
     any corpus size.
     """
-    words = T.word_count(F.col("text"))
-    return (clean.select("split", words.alias("n"))
+    return (clean.select("split", _words(clean).alias("n"))
             .groupBy("split")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.percentile(F.col("n"), F.array(F.lit(0.5), F.lit(0.95))).alias("q"),
@@ -225,8 +244,7 @@ def word_length_stats(clean: DataFrame) -> DataFrame:
 
 def word_length_stats_approx(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """As word_length_stats with sketch percentiles (rank error <= n/accuracy)."""
-    words = T.word_count(F.col("text"))
-    return (clean.select("split", words.alias("n"))
+    return (clean.select("split", _words(clean).alias("n"))
             .groupBy("split")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.percentile_approx(F.col("n"), [0.5, 0.95], accuracy).alias("q"),
@@ -237,10 +255,9 @@ def word_length_stats_approx(clean: DataFrame, accuracy: int = 10_000) -> DataFr
 
 def length_histogram(clean: DataFrame, bin_words: int = 50, max_words: int = 1500) -> DataFrame:
     """Reviews per split and 50-word bin up to 1,500 words (last bin closed)."""
-    words = T.word_count(F.col("text"))
     last = max_words // bin_words - 1
     b = F.least(F.floor(F.col("n") / bin_words), F.lit(last)).cast("int")
-    return (clean.select("split", words.alias("n"))
+    return (clean.select("split", _words(clean).alias("n"))
             .where(F.col("n") <= max_words)
             .groupBy("split", b.alias("bin"))
             .agg(F.count(F.lit(1)).alias("rows"))
@@ -255,8 +272,15 @@ def leakage_check(clean: DataFrame) -> DataFrame:
             .where((F.col("train_rows") > 0) & (F.col("test_rows") > 0)))
 
 
-def assert_no_leakage(clean: DataFrame) -> None:
-    if leakage_check(clean).limit(1).count() > 0:
+def assert_sound(reviews: DataFrame, clean: DataFrame) -> None:
+    """Stop if the raw table violates a guard or a clean text stands in both splits. One job checks both."""
+    bad_label = F.col("label").isNull() | ~F.col("label").isin(0, 1)
+    ids = reviews.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(bad_label).alias("bad"))
+    broken = ids.agg(F.count_if(F.col("id").isNull() | (F.col("rows") > 1) | (F.col("bad") > 0)).alias("broken"))
+    found = broken.crossJoin(leakage_check(clean).agg(F.count(F.lit(1)).alias("leaks"))).first()
+    if found["broken"]:
+        assert_no_guard_violation(reviews)
+    if found["leaks"]:
         raise AssertionError("text leakage: a clean text appears in both train and test")
 
 
@@ -272,9 +296,8 @@ def min_samples_guard(clean: DataFrame, min_samples: int = 10_000) -> DataFrame:
               & (F.col("test_rows") > 0)).alias("ok"))
 
 
-def assert_min_samples(clean: DataFrame, min_samples: int) -> None:
-    row = min_samples_guard(clean, min_samples).first()
-    if not row["ok"]:
-        raise ValueError(
-            f"clean corpus too small: {row['clean_rows']} rows (train {row['train_rows']}, "
-            f"test {row['test_rows']}), at least {min_samples} required with both splits present")
+def assert_min_samples(train_rows: int, test_rows: int, min_samples: int) -> None:
+    """Stop unless there are ``min_samples`` clean reviews and both splits have some."""
+    if train_rows + test_rows < min_samples or not train_rows or not test_rows:
+        raise ValueError(f"clean corpus too small: {train_rows + test_rows} rows (train {train_rows}, "
+                         f"test {test_rows}), at least {min_samples} required with both splits present")

@@ -3,7 +3,7 @@
 Input everywhere is the long prediction table ``(id, model, label, prediction,
 score)``. Counting metrics are one aggregation per model. ROC points and AUC
 need running sums over scores; they first collapse rows to distinct scores and
-then use the range-partitioned running totals of ``ordering``, so no single
+then use the bucketed running totals of ``ordering``, so no single
 task sorts all scores.
 """
 
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from polarity.config import BASELINE, NAIVE_BAYES
 from polarity.functions import text as T
 from polarity.operators.ordering import with_position, with_running_totals
+from polarity.session import stored
+
+#: 64-bit words in a row of the bootstrap's bitmaps.
+BLOCK_WORDS = 1024
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -200,30 +204,44 @@ def bootstrap_draws(spark, repeats: int, n: int, seed: int) -> DataFrame:
     return draws.select(rep.cast("int").alias("rep"), pos.alias("position"))
 
 
-def paired_bootstrap(preds: DataFrame, models: list[str], repeats: int = 1000, seed: int = 42,
-                     broadcast_rows: int = 1_000_000) -> DataFrame:
+def correctness_bitmaps(positioned: DataFrame, models: list[str]) -> DataFrame:
+    """Correct predictions as bits: ``block`` and, for each model, the words of that block's positions.
+
+    ``positioned`` has ``position`` (0 to n-1, without gaps) and a boolean
+    ``<model>_correct`` for each model. A row takes one bit for each model.
+    """
+    place = F.expr("shiftleft(1L, cast(position % 64 as int))")
+    words = positioned.groupBy(F.floor(F.col("position") / 64).alias("word")).agg(
+        *[F.bit_or(F.when(F.col(f"{m}_correct"), place).otherwise(F.lit(0).cast("long"))).alias(f"c{i}")
+          for i, m in enumerate(models)])
+    names = [f"c{i}" for i in range(len(models))]
+    blocks = words.groupBy(F.floor(F.col("word") / BLOCK_WORDS).alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("word", *names))).alias("words"))  # never more than BLOCK_WORDS
+    return blocks.select("block", *[F.col(f"words.{c}").alias(c) for c in names])
+
+
+def paired_bootstrap(preds: DataFrame, models: list[str], repeats: int = 1000, seed: int = 42) -> DataFrame:
     """Accuracy of every model on the same R resamples of the test rows.
 
     Test rows are numbered 0..n-1 in id order; each replicate draws n positions
     by a hash of (seed, replicate, draw), so any engine can reproduce it. The
-    per-position correctness table is joined to the draws (broadcast when n is
-    at most ``broadcast_rows``, checked: about 50 bytes per row, so 50 MB at
-    the default; above it a shuffle join) and each replicate is one partial
-    aggregation; no data row is replicated.
+    draws look up single bits in stored bitmaps: with four models, 20 million
+    test rows take 10 MB, which Spark sends to every task. Larger ones it joins
+    by a shuffle of the draws.
     """
     spark = preds.sparkSession
     wide = correctness_wide(preds, models)
     n = wide.count()
     if n == 0:
         raise ValueError("paired bootstrap needs at least one test row")
-    positioned = with_position(wide, ["id"], rows=n)
-    table = positioned.select("position", *[F.col(f"{m}_correct").cast("int").alias(f"c{i}")
-                                            for i, m in enumerate(models)])
-    table = F.broadcast(table) if n <= broadcast_rows else table
-    draws = bootstrap_draws(spark, repeats, n, seed)
-    per_rep = (draws.join(table, "position")
-               .groupBy("rep").agg(*[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(models))]))
-    entries = [F.struct(F.lit(m).alias("model"), (F.col(f"c{i}") / F.lit(float(n))).alias("accuracy"))
+    # Stored, so that their true size decides how they are joined.
+    bitmaps = stored(correctness_bitmaps(with_position(wide, ["id"], rows=n), models), "bitmaps")
+    size = 64 * BLOCK_WORDS
+    draws = bootstrap_draws(spark, repeats, n, seed).withColumn("block", F.floor(F.col("position") / size))
+    word = F.floor(F.col("position") % size / 64).cast("int")
+    hits = [F.getbit(F.get(F.col(f"c{i}"), word), (F.col("position") % 64).cast("int")).cast("int") for i in range(len(models))]
+    per_rep = draws.join(bitmaps, "block").groupBy("rep").agg(*[F.sum(hit).alias(f"n{i}") for i, hit in enumerate(hits)])
+    entries = [F.struct(F.lit(m).alias("model"), (F.col(f"n{i}") / F.lit(float(n))).alias("accuracy"))
                for i, m in enumerate(models)]
     return per_rep.select("rep", F.inline(F.array(*entries)))
 

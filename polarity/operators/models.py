@@ -25,12 +25,14 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from polarity.config import LOGISTIC, NAIVE_BAYES, SCORE_TYPES, SVM, ExperimentConfig
 from polarity.operators.features import FeatureSet, feature_arrays
+from polarity.session import new_run_dir
 
 
 class ConvergenceError(RuntimeError):
@@ -169,20 +171,24 @@ def fit_naive_bayes(features: FeatureSet, docs: DataFrame, fit_filter: F.Column,
 
 # -- linear models (MLlib) --------------------------------------------------------
 
-@F.udf(VectorUDT(), useArrow=True)
-def _sparse(size, indices, weights):
-    # Spark SQL has no sparse-vector constructor; Arrow batches carry the
-    # index and weight arrays to the Python worker.
-    return SparseVector(size, indices, weights)
+#: A stored sparse vector is a struct of this form; reading it with the vector type needs no conversion.
+_VECTORS = StructType([StructField("features", VectorUDT()), StructField("label", DoubleType())])
+_SPARSE = 0
 
 
 def training_vectors(features: FeatureSet, docs: DataFrame, keys: list[str], fit_filter: F.Column,
-                     size: int) -> DataFrame:
-    """(features vector, label) of the fitting documents; empty documents included."""
+                     size: int, partitions: int = 1) -> DataFrame:
+    """(features vector, label) of the fitting documents; empty documents included.
+
+    They are written to the shared folder as plain structs, in as many files as
+    the solver is to have tasks, and read back as vectors.
+    """
     fit_docs = docs.where(fit_filter).select(*keys, "label")
     arrays = feature_arrays(fit_docs, features.weights.where(fit_filter), keys)
-    return arrays.select(_sparse(F.lit(size), "indices", "weights").alias("features"),
-                         F.col("label").cast("double").alias("label"))
+    vector = F.struct(F.lit(_SPARSE).cast("byte").alias("type"), F.lit(size).alias("size"), "indices", F.col("weights").alias("values"))
+    folder = new_run_dir(docs.sparkSession, "vectors")
+    arrays.select(vector.alias("features"), F.col("label").cast("double").alias("label")).repartition(partitions).write.parquet(folder)
+    return docs.sparkSession.read.schema(_VECTORS).parquet(folder)
 
 
 def fit_linear(name: str, c_value: float, features: FeatureSet, docs: DataFrame, keys: list[str],

@@ -87,26 +87,25 @@ class SearchResult:
 
 
 def prepare_folds(train_docs: DataFrame, train_counts: DataFrame, cfg: ExperimentConfig,
-                  cut=lambda df: df, cut_by_id=None) -> list[FoldData]:
+                  cut=lambda df: df, keep=lambda df: df) -> list[FoldData]:
     """Vocabulary, IDF and weights of every fold, fitted on the fold's training part.
 
     ``train_docs``: id, label, fold; ``train_counts``: id, label, fold, term, tf.
-    ``cut`` materialises the shared per-fold tables (checkpoint), so every
-    candidate starts from stored weights instead of recomputing the fold;
-    ``cut_by_id`` does so for the weights keeping their partitioning by id.
+    ``cut`` materialises the small vocabularies and ``keep`` the weights, so every
+    candidate starts from stored weights instead of recomputing the fold.
     """
     folds: list[FoldData] = []
     for k in range(cfg.cv_folds):
         fs = fit_features(train_docs, train_counts, F.col("fold") != k, ["id"], cfg, carry=["label", "fold"])
         vocab = cut(fs.vocab.table)
         v = Vocabulary(table=vocab, n_docs=fs.vocab.n_docs)
-        weights = (cut_by_id or cut)(tfidf(train_counts, v, ["id"], cfg, carry=["label", "fold"]))
+        weights = keep(tfidf(train_counts, v, ["id"], cfg, carry=["label", "fold"]))
         folds.append(FoldData(k=k, features=FeatureSet(vocab=v, weights=weights), vocabulary_size=vocab.count()))
     return folds
 
 
 def search(train_docs: DataFrame, folds: list[FoldData], grid_rows: list, cfg: ExperimentConfig,
-           models: tuple[str, ...], cut=lambda df: df) -> SearchResult:
+           models: tuple[str, ...]) -> SearchResult:
     """Cross-validate every candidate of ``grid_rows`` (model, param, value) over ``folds``.
 
     Each fit reads its fold's stored weights; its predictions on the held-out
@@ -145,9 +144,8 @@ def search(train_docs: DataFrame, folds: list[FoldData], grid_rows: list, cfg: E
         parts = solver_partitions(train_docs, cfg)
         for fold in folds:
             if fold.vectors is None:
-                vec = training_vectors(fold.features, train_docs, keys, F.col("fold") != fold.k,
-                                       fold.vocabulary_size)
-                fold.vectors = cut(vec.repartition(parts))
+                fold.vectors = training_vectors(fold.features, train_docs, keys, F.col("fold") != fold.k,
+                                                fold.vocabulary_size, parts)
     tasks = [(m, v, fold) for (m, _, v) in grid_rows if m in models for fold in folds]
     # Each fit is a chain of small jobs; running every candidate at once keeps the cores busy.
     workers = cfg.fit_parallelism or max(spark.sparkContext.defaultParallelism, len(tasks))

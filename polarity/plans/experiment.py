@@ -4,9 +4,9 @@
 as a property: the raw and clean review tables, folds, term counts, the
 train-fitted vocabulary, models, predictions, metrics and report tables. Each
 stage is computed on first use and reused by the later ones; tables read many
-times (the document table, term counts, fold weights) are checkpointed into the
-shared folder of ``spark.checkpoint.dir`` so a lost executor recomputes from
-stored data, not from the raw files.
+times (the document table, term counts, fold weights) are written as Parquet in
+buckets of the review id below ``spark.checkpoint.dir``, so a lost executor
+recomputes from stored data, not from the raw files.
 
 Scientific invariants kept by construction:
 
@@ -25,10 +25,10 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from polarity.config import (BASELINE, LOGISTIC, NAIVE_BAYES, SCORE_TYPES, SVM, DEFAULT_CONFIG,
+from polarity.config import (BASELINE, LOGISTIC, NAIVE_BAYES, SCORE_TYPES, SPLITS, SVM, DEFAULT_CONFIG,
                              ExperimentConfig)
 from polarity.operators import audit as A
 from polarity.operators import features as FT
@@ -36,7 +36,7 @@ from polarity.operators import metrics as M
 from polarity.operators import tuning as TU
 from polarity.operators.models import (LinearTextModel, fit_linear, fit_naive_bayes, naive_bayes_parameters,
                                        training_vectors)
-from polarity.session import cut_lineage, new_run_dir, read_table, shuffle_partitions, spread_small_scan
+from polarity.session import bucket_count, bucketed, cut_lineage, new_run_dir, read_table, spread_small_scan, stored
 from polarity.sources import reviews as R
 
 KEYS = ["id"]
@@ -57,6 +57,7 @@ class Experiment:
         self._folds: list[TU.FoldData] | None = None
         self._fold_lock = threading.Lock()
         self.fitted_models: dict[str, LinearTextModel] = {}  # as fitted, before storage
+        self.finished = False  # whether a whole run has stored its results
 
     # -- storage ------------------------------------------------------------------
     @property
@@ -68,9 +69,9 @@ class Experiment:
     def cut(self, df: DataFrame) -> DataFrame:
         return cut_lineage(df) if self.persist else df
 
-    def cut_by_id(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a table hash-partitioned by id, keeping that partitioning."""
-        return cut_lineage(df, keep_partitioning=True) if self.persist else df
+    def by_id(self, df: DataFrame, name: str) -> DataFrame:
+        """Store a table in buckets of the review id: steps by id then need no shuffle."""
+        return bucketed(df, name, "id", self.buckets) if self.persist else df
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -85,9 +86,22 @@ class Experiment:
         return R.ingest_review_files(self.files, self.cfg.max_file_bytes)
 
     @cached_property
-    def cleaning(self) -> A.Cleaning:
+    def _cleaning_and_size(self) -> tuple[A.Cleaning, int]:
         cleaning = A.Cleaning.of(self.raw)
-        return cleaning.cached(self.cut) if self.persist else cleaning
+        if not self.persist:
+            return cleaning, 0
+        seen = Observation()
+        reviews = stored(cleaning.reviews.observe(seen, F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")), "reviews")
+        return A.Cleaning(reviews, stored(A.text_verdicts(reviews), "verdicts")), seen.get["size"]
+
+    @property
+    def cleaning(self) -> A.Cleaning:
+        """The cleaned reviews, written by the one pass over the raw files, and the verdict on each text."""
+        return self._cleaning_and_size[0]
+
+    @cached_property
+    def buckets(self) -> int:
+        return bucket_count(self.spark, self._cleaning_and_size[1], self.cfg.bucket_bytes)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -95,15 +109,35 @@ class Experiment:
         return self.cleaning.clean_reviews()
 
     @cached_property
+    def _docs_and_audit(self) -> tuple[DataFrame, dict]:
+        folds = TU.fold_table(self.cleaning.kept, self.cfg.cv_folds, self.cfg.seed)
+        judged = A.Cleaning(self.cleaning.reviews, self.cleaning.verdicts.join(folds, "id", "left")).judged_reviews("fold")
+        if self.persist:
+            judged, seen = A.counted_while_written(judged)
+        docs = self.by_id(judged.where(F.col("verdict") == "kept").select(*A.CLEAN_COLUMNS, "fold"), "reviews")
+        counts = seen.get if self.persist else self.cleaning.audit().first().asDict()
+        A.assert_min_samples(*A.split_rows(counts), self.cfg.min_samples)
+        A.assert_sound(self.cleaning.reviews, docs)
+        return docs, counts
+
+    @property
     def docs(self) -> DataFrame:
-        """The clean table with folds, hash-partitioned by id for the per-document steps."""
-        folded = TU.assign_folds(self.clean, self.cfg.cv_folds, self.cfg.seed)
-        return self.cut_by_id(folded.repartition(shuffle_partitions(self.spark), *KEYS))
+        """The clean table with folds (null for test reviews), kept by id for the per-document steps.
+
+        Everything that is trained starts here, so this stops a run whose reviews
+        violate a guard, are too few or leak from train to test.
+        """
+        return self._docs_and_audit[0]
+
+    @property
+    def audit(self) -> DataFrame:
+        """One row with the counts of the audit, which were taken while the clean table was written."""
+        return A.audit_row(self.spark, self._docs_and_audit[1])
 
     @cached_property
     def counts(self) -> DataFrame:
         """Term counts of every clean review: id, split, label, fold, term, tf."""
-        return self.cut_by_id(FT.term_counts(self.docs, KEYS, self.cfg.ngram_max, carry=DOC_CARRY))
+        return self.by_id(FT.term_counts(self.docs, KEYS, self.cfg.ngram_max, carry=DOC_CARRY), "term_counts")
 
     @property
     def train_docs(self) -> DataFrame:
@@ -128,7 +162,7 @@ class Experiment:
         Read by the naive Bayes fits, the training vectors and test scoring:
         stored once, still partitioned by id.
         """
-        weights = self.cut_by_id(FT.tfidf(self.counts, self.vocab, KEYS, self.cfg, carry=DOC_CARRY))
+        weights = self.by_id(FT.tfidf(self.counts, self.vocab, KEYS, self.cfg, carry=DOC_CARRY), "weights")
         return FT.FeatureSet(vocab=self.vocab, weights=weights)
 
     @cached_property
@@ -166,7 +200,7 @@ class Experiment:
 
     @cached_property
     def baseline_predictions(self) -> DataFrame:
-        return M.majority_baseline(self.clean)
+        return M.majority_baseline(self.cleaning.kept)
 
     @property
     def nb_and_baseline(self) -> DataFrame:
@@ -190,12 +224,12 @@ class Experiment:
                 docs = self.train_docs.select("id", "label", "fold")
                 counts = self.train_counts.select("id", "label", "fold", "term", "tf")
                 self._folds = TU.prepare_folds(docs, counts, self.cfg, cut=self.cut,
-                                               cut_by_id=self.cut_by_id)
+                                               keep=lambda df: self.by_id(df, "fold_weights"))
             return self._folds
 
     def search(self, models: tuple[str, ...]) -> TU.SearchResult:
         docs = self.train_docs.select("id", "label", "fold")
-        return TU.search(docs, self.folds, self.grid_rows, self.cfg, models, cut=self.cut)
+        return TU.search(docs, self.folds, self.grid_rows, self.cfg, models)
 
     @cached_property
     def nb_search(self) -> TU.SearchResult:
@@ -276,8 +310,8 @@ class Experiment:
 
     @cached_property
     def train_vectors(self) -> DataFrame:
-        vec = training_vectors(self.features, self.docs, KEYS, F.col("split") == "train", self.vocabulary_size)
-        return self.cut(vec.repartition(TU.solver_partitions(self.train_docs, self.cfg)))
+        return training_vectors(self.features, self.docs, KEYS, F.col("split") == "train", self.vocabulary_size,
+                                TU.solver_partitions(self.train_docs, self.cfg))
 
     def load_selected(self) -> LinearTextModel:
         """The winner as stored by the refit, loaded from storage (never refitted)."""
@@ -330,15 +364,13 @@ class Experiment:
             "search_seconds", "ci_lo", "ci_hi")
 
     def report_headline(self) -> DataFrame:
-        st = self.cleaning.stage_counts().select("original_rows", "clean_rows")
-        sizes = self.clean.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
-                               F.count_if(F.col("split") == "test").alias("test_rows"))
+        sizes = self.audit.select("original_rows", "clean_rows", *[(F.col(f"{s}_0") + F.col(f"{s}_1")).alias(f"{s}_rows") for s in SPLITS])
         table = self.report_model_table()
         win = table.join(self.selection.select(F.col("winner").alias("model")), "model").select(
             F.col("model").alias("winner"), "accuracy", "macro_f1", "ci_lo", "ci_hi")
         base = self.all_predictions.where(F.col("model") == BASELINE).agg(
             F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("baseline_accuracy"))
-        return (st.crossJoin(sizes).crossJoin(win).crossJoin(base)
+        return (sizes.crossJoin(win).crossJoin(base)
                 .select(F.col("clean_rows").cast("bigint"), "train_rows", "test_rows",
                         (F.col("original_rows") - F.col("clean_rows")).cast("bigint").alias("removed"),
                         "winner", "accuracy", "macro_f1", "ci_lo", "ci_hi", "baseline_accuracy",

@@ -28,25 +28,31 @@ from polarity.operators.models import LinearTextModel
 from polarity.operators.scoring import rejects, score_texts
 from polarity.plans import analysis as AN
 from polarity.plans.experiment import KEYS, Experiment, extreme_weights
-from polarity.session import cut_lineage, new_run_dir, read_table, spread_small_scan
+from polarity.session import new_run_dir, read_table, spread_small_scan, stored
 from polarity.sources import manifest as MF
 from polarity.sources import pages as PG
 from polarity.sources import requests as RQ
 from polarity.sources import reviews as R
 from polarity.sources.export import read_reviews_csv, write_reviews_csv
 
-# Smallest clean corpus the registered training jobs accept. The published
-# configuration asks for 10,000 clean reviews of a 50,000-review corpus; the
-# guard job itself reports against that default.
-JOB_MIN_SAMPLES = 1
-
 _LOCK = threading.Lock()
 _EXPERIMENTS: dict[tuple, Experiment] = {}
+_defaults = DEFAULT_CONFIG
+
+
+def configure(**changes) -> None:
+    """Change settings of all later jobs that are not given a configuration of their own.
 
+    A corpus with fewer than 10,000 clean reviews is only trained on after, for
+    example, ``configure(min_samples=500)``.
+    """
+    global _defaults
+    _defaults = _defaults.with_(**changes).checked()
 
-def experiment(spark: SparkSession, tables_dir: str, cfg: ExperimentConfig = DEFAULT_CONFIG) -> Experiment:
+
+def experiment(spark: SparkSession, tables_dir: str, cfg: ExperimentConfig | None = None) -> Experiment:
     """The session's experiment over ``tables_dir`` (created on first use). A configuration that can't run is refused."""
-    cfg.checked()
+    cfg = (cfg or _defaults).checked()
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), cfg)
     with _LOCK:
         if key not in _EXPERIMENTS:
@@ -99,8 +105,13 @@ def file_manifest(spark, tables_dir):
     return spark.read.parquet(out)
 
 
-def verify_file_manifest(spark, tables_dir):
-    return MF.verify_file_manifest(_files(spark, tables_dir), read_table(spark, tables_dir, "file_digests"))
+def verify_file_manifest(spark, tables_dir, strict: bool = False):
+    """Current files against the stored manifest. A strict run stores the same table and fails if any file differs."""
+    verified = MF.verify_file_manifest(_files(spark, tables_dir), read_table(spark, tables_dir, "file_digests"))
+    if strict:
+        verified = stored(verified, "manifest")
+        MF.assert_manifest_ok(verified)
+    return verified
 
 
 def discover_archive_link(spark, tables_dir):
@@ -125,19 +136,16 @@ def review_guards(spark, tables_dir):
     return A.review_guards(_raw(spark, tables_dir))
 
 
-def clean_reviews(spark: SparkSession, tables_dir: str, min_samples: int = JOB_MIN_SAMPLES) -> DataFrame:
-    """The clean table, written partitioned by split with its audit, after every guard."""
-    raw = _raw(spark, tables_dir)
-    A.assert_no_guard_violation(raw)
-    # One pass of the cleaning rule: the per-text table is checkpointed and the
-    # clean table and the audit are both projections of it.
-    cleaning = A.Cleaning.of(raw).cached(cut_lineage)
+def clean_reviews(spark: SparkSession, tables_dir: str, min_samples: int | None = None) -> DataFrame:
+    """The clean table, written partitioned by split; its audit is counted in the same pass. Every guard holds."""
+    cleaning = experiment(spark, tables_dir).cleaning
+    judged, seen = A.counted_while_written(cleaning.judged_reviews())
     out = new_run_dir(spark, "clean")
-    cleaning.clean_reviews().write.mode("overwrite").partitionBy("split").parquet(f"{out}/reviews")
-    clean = spark.read.parquet(f"{out}/reviews").select("id", "split", "label", "rating", "text", "text_hash")
-    A.assert_no_leakage(clean)
-    A.assert_min_samples(clean, min_samples)
-    cleaning.data_audit().coalesce(1).write.mode("overwrite").json(f"{out}/data_audit")
+    judged.where(F.col("verdict") == "kept").select(*A.CLEAN_COLUMNS).write.partitionBy("split").parquet(f"{out}/reviews")
+    A.audit_table(A.audit_row(spark, seen.get)).coalesce(1).write.json(f"{out}/data_audit")
+    clean = spark.read.parquet(f"{out}/reviews").select(*A.CLEAN_COLUMNS)
+    A.assert_min_samples(*A.split_rows(seen.get), _defaults.min_samples if min_samples is None else min_samples)
+    A.assert_sound(cleaning.reviews, clean)
     return clean
 
 
@@ -158,31 +166,36 @@ def cross_split_overlap(spark, tables_dir):
 
 
 def _clean(spark, tables_dir):
-    return _cleaning(spark, tables_dir).clean_reviews()
+    return experiment(spark, tables_dir).clean
+
+
+def _kept(spark, tables_dir):
+    """The clean reviews without their texts."""
+    return _cleaning(spark, tables_dir).kept
 
 
 def leakage_check(spark, tables_dir):
-    return A.leakage_check(_clean(spark, tables_dir))
+    return A.leakage_check(_kept(spark, tables_dir))
 
 
 def class_counts(spark, tables_dir):
-    return A.class_counts(_clean(spark, tables_dir))
+    return A.class_counts(_kept(spark, tables_dir))
 
 
 def word_length_stats(spark, tables_dir):
-    return A.word_length_stats(_clean(spark, tables_dir))
+    return A.word_length_stats(_kept(spark, tables_dir))
 
 
 def word_length_stats_approx(spark, tables_dir):
-    return A.word_length_stats_approx(_clean(spark, tables_dir))
+    return A.word_length_stats_approx(_kept(spark, tables_dir))
 
 
 def length_histogram(spark, tables_dir):
-    return A.length_histogram(_clean(spark, tables_dir))
+    return A.length_histogram(_kept(spark, tables_dir))
 
 
 def min_samples_guard(spark, tables_dir, min_samples: int = DEFAULT_CONFIG.min_samples):
-    return A.min_samples_guard(_clean(spark, tables_dir), min_samples)
+    return A.min_samples_guard(_kept(spark, tables_dir), min_samples)
 
 
 def export_reviews_csv(spark, tables_dir):
@@ -323,7 +336,7 @@ def convergence_guard(spark, tables_dir):
 # -- evaluation ---------------------------------------------------------------------------------
 
 def majority_baseline(spark, tables_dir):
-    return M.majority_baseline(_clean(spark, tables_dir))
+    return M.majority_baseline(_kept(spark, tables_dir))
 
 
 def _nb_and_baseline(spark, tables_dir):
@@ -430,19 +443,17 @@ def winner_analysis(spark, tables_dir):
 def configured_experiment(spark, tables_dir, cfg: ExperimentConfig = SMALL_CONFIG):
     """A whole run under the given configuration, stored with its results; one row per model."""
     e = experiment(spark, tables_dir, cfg)
-    A.assert_no_guard_violation(e.raw)
-    A.assert_min_samples(e.clean, cfg.min_samples)
-    A.assert_no_leakage(e.clean)
     summary = AN.run_summary(e)
     _write_tables(spark, f"{e.run_dir}/results", {"run_config": _config_table(e), "summary": summary}, "json")
     return summary
 
 
-def verify_stored_results(spark, tables_dir):
-    """Audit the stored results of the whole experiment, which runs first if it has not yet."""
-    run_experiment(spark, tables_dir)
+def verify_stored_results(spark, tables_dir, run_dir: str | None = None):
+    """Audit the stored results of a whole run, by default of this session's. It runs first only if it has not yet."""
     e = experiment(spark, tables_dir)
-    return AN.verify_stored_results(e.clean, verify_file_manifest(spark, tables_dir), e.run_dir, list(e.refit_models))
+    if run_dir is None and not e.finished:
+        run_experiment(spark, tables_dir)
+    return AN.verify_stored_results(e.cleaning.kept, verify_file_manifest(spark, tables_dir), run_dir or e.run_dir, list(e.cfg.models))
 
 
 def predictions_wide(preds: DataFrame) -> DataFrame:
@@ -504,8 +515,8 @@ def figure_data(spark, tables_dir):
         "comparison": e.model_comparison(),
         "confusion": M.confusion_matrix(e.all_predictions),
         "roc": _roc_all(e),
-        "class_balance": A.class_counts(e.clean),
-        "length_histogram": A.length_histogram(e.clean),
+        "class_balance": A.class_counts(e.cleaning.kept),
+        "length_histogram": A.length_histogram(e.cleaning.kept),
         "weights": nb_top.unionByName(lin_top.select(*nb_top.columns)),
     }
     return _write_tables(spark, f"{e.run_dir}/figures", series, "parquet")
@@ -548,7 +559,7 @@ def results_export(spark, tables_dir):
     e = experiment(spark, tables_dir)
     root = f"{e.run_dir}/results"
     listing = _write_tables(spark, root, {
-        "data_audit": e.cleaning.data_audit(),
+        "data_audit": A.audit_table(e.audit),
         "selection": e.selection,
         "metrics": e.test_metrics,
         "run_config": _config_table(e),
@@ -568,15 +579,13 @@ def results_export(spark, tables_dir):
 def run_experiment(spark, tables_dir):
     """The whole experiment end to end; returns the headline row of the report."""
     e = experiment(spark, tables_dir)
-    A.assert_no_guard_violation(e.raw)
-    A.assert_min_samples(e.clean, JOB_MIN_SAMPLES)
-    A.assert_no_leakage(e.clean)
     # Shared stages first (selection before any test prediction), then the two
     # independent writers side by side.
     e.cv_table, e.selection, e.winner, e.refit_models, e.all_predictions, e.test_metrics, e.bootstrap_all
     with ThreadPoolExecutor(max_workers=2) as pool:
         for done in [pool.submit(results_export, spark, tables_dir), pool.submit(figure_data, spark, tables_dir)]:
             done.result()
+    e.finished = True
     return e.report_headline()
 
 

@@ -9,7 +9,6 @@ a machine-local folder: when the setting is missing it raises.
 
 from __future__ import annotations
 
-import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,17 +34,6 @@ def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count.
-
-    Tables partitioned by a key with this explicit count keep that partitioning
-    through a checkpoint (adaptive execution does not merge a repartition whose
-    count is given), so later aggregations and joins on the key run without
-    another shuffle.
-    """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
@@ -69,26 +57,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{storage_root(spark)}/checkpoints")
 
 
-_PLANNING_LOCK = threading.Lock()
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a small table into the shared checkpoint folder and cut its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table as Parquet into a new folder and read it back."""
+    folder = new_run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
 
+def bucket_count(spark: SparkSession, size: int, bucket_bytes: int) -> int:
+    """Buckets for ``size`` bytes of text: one for each core at least, and never more than Spark allows."""
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(most, max(spark.sparkContext.defaultParallelism, -(-size // bucket_bytes)))
 
-def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
 
-    With ``keep_partitioning`` the checkpoint records the hash partitioning
-    of ``df`` (for example ``repartition(n, "id")``), so later aggregations and
-    joins on that key read it without a shuffle. Adaptive execution reports a
-    finished plan's partitioning as unknown, so it is paused for this one action
-    (the result is the same; only the recorded partitioning differs).
+def bucketed(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Write a table as Parquet in buckets of ``key`` and read it back.
+
+    Steps that group or join the result by ``key`` need no shuffle, nor does
+    writing another table with the same key and number of buckets from it. The
+    files stay in a new folder of the shared storage; the session's catalog
+    only names them.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    if not keep_partitioning:
-        return df.checkpoint(eager=True)
-    conf = df.sparkSession.conf
-    with _PLANNING_LOCK:
-        before = conf.get("spark.sql.adaptive.enabled")
-        conf.set("spark.sql.adaptive.enabled", "false")
-        try:
-            return df.checkpoint(eager=True)
-        finally:
-            conf.set("spark.sql.adaptive.enabled", before)
+    folder = new_run_dir(df.sparkSession, name)
+    table = f"polarity_{name}_{uuid.uuid4().hex[:12]}"
+    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).option("path", folder).saveAsTable(table)
+    return df.sparkSession.table(table)

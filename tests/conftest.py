@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from polarity.plans import jobs
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,8 +22,10 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "6g")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+               .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    jobs.configure(min_samples=1)  # the test tables are small
     yield session
     session.stop()
 

@@ -56,6 +56,5 @@ def test_audit_finds_changed_results(spark, sf0001):
     spark.createDataFrame([("nobody",)], "winner string").write.mode("overwrite").json(f"{e.run_dir}/results/selection")
     metrics = spark.createDataFrame(e.test_metrics.withColumn("accuracy", F.col("accuracy") + 1e-6).collect(), e.test_metrics.schema)
     metrics.write.mode("overwrite").json(f"{e.run_dir}/results/metrics")
-    manifest = jobs.verify_file_manifest(spark, sf0001)
-    second = {r["check"]: r["failed"] for r in AN.verify_stored_results(e.clean, manifest, e.run_dir, list(e.refit_models)).collect()}
+    second = {r["check"]: r["failed"] for r in jobs.verify_stored_results(spark, sf0001).collect()}
     assert (second["selection"], second["metrics"], second["cv"]) == (1, 3, 0)

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from polarity.config import DEFAULT_CONFIG
 from polarity.operators import audit as A
+from polarity.plans.experiment import Experiment
 from polarity.session import read_table
 from polarity.sources.reviews import ingest_review_files
 from tests import brute_force as ref
@@ -119,5 +121,37 @@ def test_min_samples_guard(spark):
     clean = spark.createDataFrame([("a", "train"), ("b", "train")], "id string, split string")
     row = A.min_samples_guard(clean, 2).first()
     assert (row["clean_rows"], row["test_rows"], row["ok"]) == (2, 0, False)
-    with pytest.raises(ValueError):
-        A.assert_min_samples(clean, 1)
+    A.assert_min_samples(3, 2, 5)
+    for counts in ((3, 2, 6), (5, 0, 1), (0, 5, 1)):
+        with pytest.raises(ValueError):
+            A.assert_min_samples(*counts)
+
+
+def test_training_stops_on_small_corpora(spark, sf0001):
+    e = Experiment(spark, sf0001, DEFAULT_CONFIG)
+    with pytest.raises(ValueError, match="at least 10000 required"):
+        e.naive_bayes(1.0)
+
+
+def test_unsound_tables_are_refused(spark):
+    good = [("a", "train", 1, 7, "x"), ("b", "test", 0, 1, "y")]
+    clean = lambda *hashes: spark.createDataFrame([(h, s) for h, s in hashes], "text_hash string, split string")
+    fine = clean(("1", "train"), ("2", "test"))
+    A.assert_sound(_raw(spark, [r[:3] + r[4:] for r in good]), fine)
+    for bad in (good + [good[0]], good + [("c", "test", None, 1, "z")], good + [(None, "test", 1, 1, "z")]):
+        with pytest.raises(ValueError):
+            A.assert_sound(spark.createDataFrame(bad, SCHEMA), fine)
+    with pytest.raises(AssertionError):
+        A.assert_sound(spark.createDataFrame(good, SCHEMA), clean(("1", "train"), ("1", "test")))
+
+
+def test_audit_is_counted_while_the_clean_table_is_written(spark, sf0001):
+    e = Experiment(spark, sf0001, DEFAULT_CONFIG.with_(min_samples=1))
+    assert e.docs.count() == e.audit.first()["clean_rows"]
+    assert sorted(map(repr, A.audit_table(e.audit).collect())) == sorted(map(repr, A.Cleaning.of(e.raw).data_audit().collect()))
+
+
+def test_audit_reads_and_cleans_each_review_once(spark, sf0001):
+    raw = ingest_review_files(read_table(spark, sf0001, "review_files"))
+    plan = A.Cleaning.of(raw).data_audit()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and plan.count("ArrowEvalPython") == 1

@@ -97,6 +97,21 @@ def test_positions_are_exact_with_a_hot_group(spark):
         assert [got[r[0]] for r in ordered] == list(range(len(ordered)))
 
 
+@pytest.mark.parametrize("descending", [False, True])
+def test_positions_equal_a_plain_sort_on_skewed_keys(spark, descending):
+    """Shared prefixes, many equal values, null, numbers of very different size."""
+    import random
+    pick = random.Random(3)
+    text = lambda: pick.choice([None, "", "a", "same", "same/long/prefix/" + str(pick.randrange(200)), "é😀" + chr(pick.randrange(200, 900))])
+    number = lambda: pick.choice([None, 0.0, -1e300, float("inf"), 1e-9 * pick.random(), 5e-324, pick.gauss(0, 1), 1e300 * pick.random()])
+    rows = [(i, text(), number()) for i in range(1500)]
+    df = spark.createDataFrame(rows, "i int, t string, x double").repartition(5)
+    low = lambda v: (v is not None, v.encode() if isinstance(v, str) else v or 0)
+    for order, key in ((["t", "i"], lambda r: (low(r[1]), r[0])), (["x", "t", "i"], lambda r: (low(r[2]), low(r[1]), r[0]))):
+        got = {r["i"]: r["position"] for r in with_position(df, order, descending=descending, rows_per_bucket=40).collect()}
+        assert [got[r[0]] for r in sorted(rows, key=key, reverse=descending)] == list(range(1500))
+
+
 def test_running_totals(spark):
     df = spark.createDataFrame([(i, float(i % 3)) for i in range(200)], "i int, v double")
     out = {r["i"]: r["v_cum"] for r in with_running_totals(df, ["i"], ["v"], descending=True, rows_per_bucket=30).collect()}
@@ -131,8 +146,22 @@ def test_bootstrap_matches_python_and_is_paired(spark):
     assert (diff["lo"], diff["hi"], diff["verdict"]) == (0.0, 0.0, "cannot distinguish")
     again = M.paired_bootstrap(a.unionByName(b), ["a", "b"], repeats=25, seed=42)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, boot.collect()))
-    shuffled = M.paired_bootstrap(a.unionByName(b), ["a", "b"], repeats=25, seed=42, broadcast_rows=0)
-    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, boot.collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for bitmaps that are too large to send to every task
+    try:
+        shuffled = M.paired_bootstrap(a.unionByName(b), ["a", "b"], repeats=25, seed=42)
+        assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, boot.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_bitmaps_hold_every_position(spark, monkeypatch):
+    monkeypatch.setattr(M, "BLOCK_WORDS", 3)
+    right = [n % 7 in (0, 3, 6) for n in range(1000)]
+    rows = spark.createDataFrame([(n, r, not r) for n, r in enumerate(right)], "position long, a_correct boolean, b_correct boolean")
+    blocks = sorted(M.correctness_bitmaps(rows, ["a", "b"]).collect())
+    assert len(blocks) == 6 and max(len(b["c0"]) for b in blocks) == 3
+    bits = lambda name: [word >> k & 1 for b in blocks for word in b[name] for k in range(64)][:1000]
+    assert bits("c0") == right and bits("c1") == [not r for r in right]
 
 
 def test_golden_bootstrap_of_identical_models(spark):

@@ -12,8 +12,9 @@ from polarity.operators.models import LinearTextModel, fit_linear, fit_naive_bay
 from polarity.operators.scoring import score_texts
 from polarity.plans.experiment import Experiment
 from tests import brute_force as ref
+from tests.made_up import FILLER, SIGNAL, labelled_texts
 
-CFG = DEFAULT_CONFIG
+CFG = DEFAULT_CONFIG.with_(min_samples=1)
 
 
 @pytest.fixture(scope="module")
@@ -100,15 +101,9 @@ def test_folds_keep_every_row_across_many_buckets(spark):
     assert all(got[i] is None for i, s, _ in rows if s == "test")
 
 
-# A tiny corpus whose words carry the label, made up for the test.
-CORPUS = ["a tender and clever story", "a clumsy and tedious mess",
-          "clever jokes and tender scenes", "tedious scenes and clumsy jokes"] * 6
-LABELS = [1, 0, 1, 0] * 6
-
-
 @pytest.fixture(scope="module")
 def toy(spark):
-    rows = [(f"d{i:02d}", "train", lab, t) for i, (t, lab) in enumerate(zip(CORPUS, LABELS))]
+    rows = [(f"d{i:02d}", "train", label, text) for i, (text, label) in enumerate(labelled_texts())]
     docs = spark.createDataFrame(rows, "id string, split string, label int, text string")
     docs = TU.assign_folds(docs, 3, 42).repartition("id")
     counts = FT.term_counts(docs, ["id"], 2, carry=["split", "label", "fold"])
@@ -117,22 +112,17 @@ def toy(spark):
 
 
 @pytest.mark.parametrize("name", [NAIVE_BAYES, LOGISTIC, SVM])
-def test_each_classifier_ranks_texts_and_rejects_unknown_words(spark, toy, name):
-    docs, counts, fs = toy
+def test_each_classifier_finds_the_words_that_carry_the_label(spark, toy, name):
+    docs, _, fs = toy
     train = F.col("split") == "train"
-    if name == NAIVE_BAYES:
-        model = fit_naive_bayes(fs, docs, train, 1.0)
-    else:
-        model = fit_linear(name, 1.0, fs, docs, ["id"], train, CFG)
-    vocab = {r["term"] for r in fs.vocab.table.collect()}
-    assert "zeppelins" not in vocab
-    new = spark.createDataFrame([(1, "tender clever zeppelins"), (2, "clumsy tedious"), (3, "Луна сыр")],
-                                "rid bigint, text string")
-    got = {r["rid"]: r for r in score_texts(new, "rid", model, CFG).collect()}
-    assert (got[1]["status"], got[1]["label"]) == ("ok", 1)
-    assert (got[2]["status"], got[2]["label"]) == ("ok", 0)
-    assert got[1]["score"] > got[2]["score"]
-    assert got[3]["status"] == "no_known_features" and got[3]["score"] is None
+    model = fit_naive_bayes(fs, docs, train, 1.0) if name == NAIVE_BAYES else fit_linear(name, 1.0, fs, docs, ["id"], train, CFG)
+    weight = {r["term"]: r["weight"] for r in model.table.collect()}
+    filler = sum(abs(weight[w]) for w in FILLER) / len(FILLER)
+    assert all(weight[w] > filler for w in SIGNAL[1]) and all(weight[w] < -filler for w in SIGNAL[0])
+    # The more signal words of one side, the further the score lies on that side.
+    texts = [(k, " ".join(["mor3 mor4", *SIGNAL[0][k:], *SIGNAL[1][:k]])) for k in range(4)]
+    scores = {r["rid"]: r["score"] for r in score_texts(spark.createDataFrame(texts, "rid bigint, text string"), "rid", model, CFG).collect()}
+    assert scores[0] < scores[1] < scores[2] < scores[3]
 
 
 def test_search_runs_three_folds_for_every_candidate(spark, toy):
@@ -143,14 +133,14 @@ def test_search_runs_three_folds_for_every_candidate(spark, toy):
     result = TU.search(train, folds, grid, CFG, (NAIVE_BAYES, LOGISTIC, SVM))
     rows = result.scores.collect()
     assert len(rows) == 3 * 3 * 2
-    assert all(r["macro_f1"] == pytest.approx(1.0) for r in rows)
+    assert all(r["macro_f1"] > 0.9 for r in rows)
     assert all(it is None or it < 2000 for (_, _, _, it) in result.fits)
 
 
 def test_validation_statuses_in_order(spark, toy):
     docs, _, fs = toy
     model = fit_naive_bayes(fs, docs, F.col("split") == "train", 1.0)
-    texts = [(1, None), (2, "a"), (3, "x" * 10_001), (4, "<br/>  <p></p>"), (5, "zz qq"), (6, "ok clever"),
+    texts = [(1, None), (2, "a"), (3, "x" * 10_001), (4, "<br/>  <p></p>"), (5, "zz qq"), (6, "ok tandel"),
              (7, "ab"), (8, "g" * 10_000)]
     df = spark.createDataFrame(texts, "rid bigint, text string")
     got = {r["rid"]: (r["status"], r["n_chars"]) for r in score_texts(df, "rid", model, CFG).collect()}

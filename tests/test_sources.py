@@ -6,8 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from polarity.plans import jobs
 from polarity.sources import manifest as MF
 from polarity.sources import pages as PG
 from polarity.sources import requests as RQ
@@ -79,7 +81,7 @@ def test_link_discovery(spark):
     base = "https://ai.example.edu/~group/data/sentiment/"
     got = _links(spark, [
         (1, base, '<a href="aclImdb_v1.tar.gz">x</a>'),
-        (2, base, '<a href="https://evil.example/aclImdb_v1.tar.gz">x</a><a href="aclImdb_v1.tar.gz">y</a>'),
+        (2, base, '<a href="https://copies.other-library.test/pub/aclImdb_v1.tar.gz">x</a><a href="aclImdb_v1.tar.gz">y</a>'),
         (3, base, '<a href="aclImdb_v1.tar.gz.sha256">x</a><a name="top">t</a>'),
         (4, base.rstrip("/"), "<A HREF='../sentiment/aclImdb_v1.tar.gz?dl=1&amp;v=2' class=dl>x</A>"),
         (5, base, '<a href="https://AI.EXAMPLE.EDU/x/aclImdb_v1.tar.gz">x</a>'),
@@ -87,7 +89,7 @@ def test_link_discovery(spark):
         (7, base, '<a href="ACLIMDB_V1.TAR.GZ">x</a>'),
     ])
     assert got[1] == ("found", base + "aclImdb_v1.tar.gz")
-    assert got[2] == ("offsite", "https://evil.example/aclImdb_v1.tar.gz")
+    assert got[2] == ("offsite", "https://copies.other-library.test/pub/aclImdb_v1.tar.gz")
     assert got[3] == ("none", None)
     # Without a trailing slash the last base segment is a file name, so ../ climbs above data/.
     assert got[4] == ("found", "https://ai.example.edu/~group/sentiment/aclImdb_v1.tar.gz?dl=1&v=2")
@@ -138,6 +140,25 @@ def test_links_in_comments_and_behind_quoted_brackets(spark):
     assert found == {1: ("found", "http://h.example/x/aclImdb_v1.tar.gz"), 2: ("none", None)}
 
 
+def test_links_of_any_page_are_read(spark):
+    link = '<a href="aclImdb_v1.tar.gz">get</a>'
+    base = "http://h.example/"
+    got = _links(spark, [
+        (1, base, f'<a title="{"x" * 1_000_000}" href="aclImdb_v1.tar.gz">'),  # one tag of a megabyte
+        (2, base, "<a " + "b " * 50_000 + 'href="aclImdb_v1.tar.gz">'),
+        (3, base, "<" * 20_000 + link), (4, base, "<script>var x = '" + link + "'</script>"),
+        (5, base, "<a href='http://[bad/aclImdb_v1.tar.gz'>" + link), (6, base, None), (7, base, "<a href='&#97;clImdb_v1.tar.gz'>"),
+        (8, base, "<a href='/x/aclImdb_v1.tar.gz' href='/y'>"), (9, base, "<a href>" + link),
+    ])
+    found = ("found", base + "aclImdb_v1.tar.gz")
+    assert [got[k] for k in range(1, 10)] == [found, found, found, ("none", None), found, ("none", None), found, ("found", base + "x/aclImdb_v1.tar.gz"), found]
+
+
+def test_strict_manifest_stops_the_run(spark, sf0001):
+    with pytest.raises(ValueError, match="manifest"):
+        jobs.verify_file_manifest(spark, sf0001, strict=True)
+
+
 def test_file_tree_below_a_uri_and_a_path_with_a_newline(spark, tmp_path):
     from polarity.sources import reviews
     folder = tmp_path / "aclImdb" / "train" / "pos"
