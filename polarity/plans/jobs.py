@@ -26,6 +26,7 @@ from polarity.operators import metrics as M
 from polarity.operators import tuning as TU
 from polarity.operators.models import LinearTextModel
 from polarity.operators.scoring import rejects, score_texts
+from polarity.operators.similarity import near_duplicate_reviews as near_duplicates
 from polarity.plans import analysis as AN
 from polarity.plans.experiment import KEYS, Experiment, extreme_weights
 from polarity.session import new_run_dir, read_table, spread_small_scan, stored
@@ -165,6 +166,11 @@ def cross_split_overlap(spark, tables_dir):
     return _cleaning(spark, tables_dir).cross_split_overlap()
 
 
+def near_duplicate_reviews(spark, tables_dir, threshold: float = 0.8):
+    """Reviews that are nearly the same text, before anything is removed; leaks from train to test are flagged."""
+    return near_duplicates(experiment(spark, tables_dir).cleaning.reviews, threshold)
+
+
 def _clean(spark, tables_dir):
     return experiment(spark, tables_dir).clean
 
