@@ -64,6 +64,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # workers are used again, next to others of the same executor
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -90,7 +90,7 @@ def _partnered(documents: DataFrame, buckets: int) -> DataFrame:
         for batch in arrays.slices(batches, "text"):
             for whole in arrays.shingle_sets(batch.column("text")):
                 if len(whole):
-                    part = whole[:np.searchsorted(whole, limit)]
+                    part = whole[:np.searchsorted(whole, limit)].copy()  # a view would keep the whole set in memory
                     own[set_key(whole)] = part, len(part) - (len(whole) - -(-len(whole) * PERCENT // 100))
                     size += len(part)
             if size > GATHERED:

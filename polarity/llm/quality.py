@@ -28,6 +28,8 @@ CHAR_NGRAMS = (3, 4)
 TRAINING_DOCUMENTS = 8000
 EPOCHS = 6
 RATE = 0.5
+#: Text bytes handled at once. Every byte begins several n-grams, so their arrays take over 100 times as much.
+SLICE_BYTES = 200_000
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -52,7 +54,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np
 
 
 def _document_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.slices(batches, "text"):
+    for batch in arrays.slices(batches, "text", SLICE_BYTES):
         kinds = features(*arrays.text_bytes(batch.column("text")))
         ids, counts = [], []
         for k in range(batch.num_rows):
@@ -126,7 +128,7 @@ def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = shared.value
-        for batch in arrays.slices(batches, "text"):
+        for batch in arrays.slices(batches, "text", SLICE_BYTES):
             total, count = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for hashed, rows in features(*arrays.text_bytes(batch.column("text"))):
                 sums = np.concatenate([[0.0], np.cumsum(weights[hashed], dtype=np.float64)])
