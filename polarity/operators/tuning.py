@@ -82,10 +82,21 @@ class FoldData:
 @dataclass
 class SearchResult:
     scores: DataFrame  # model, value, fold, side, macro_f1
-    seconds: dict      # model -> search wall-clock seconds
+    runs: list         # (model, start, end) of every fit with its evaluation, in seconds of one clock
     fits: list         # (model, value, fold, iterations) of every fit
 
 
+def elapsed_shares(runs: list[tuple]) -> dict[str, float]:
+    """Seconds of each model, where fits that run at the same time share it equally. They add up to the time that passed."""
+    seconds = {name: 0.0 for name, _, _ in runs}
+    moments = sorted({moment for _, start, end in runs for moment in (start, end)})
+    for begin, stop in zip(moments[:-1], moments[1:], strict=True):
+        running = [name for name, start, end in runs if start <= begin and stop <= end]
+        for name in running:
+            seconds[name] += (stop - begin) / len(running)
+    return seconds
+
+
 def prepare_folds(train_docs: DataFrame, train_counts: DataFrame, cfg: ExperimentConfig,
                   cut=lambda df: df, keep=lambda df: df) -> list[FoldData]:
     """Vocabulary, IDF and weights of every fold, fitted on the fold's training part.
@@ -118,7 +129,7 @@ def search(train_docs: DataFrame, folds: list[FoldData], grid_rows: list, cfg: E
     docs = train_docs.select("id", "label", "fold")
     rows: list[tuple] = []
     fits: list[tuple] = []
-    seconds: dict[str, float] = {m: 0.0 for m in models}
+    runs: list[tuple] = []
 
     def evaluate(model: LinearTextModel, fold: FoldData) -> list[tuple]:
         m = model.margins_from_weights(fold.features.weights, docs, keys, cfg)
@@ -137,7 +148,7 @@ def search(train_docs: DataFrame, folds: list[FoldData], grid_rows: list, cfg: E
             model = fit_linear(name, value, fold.features, train_docs, keys, fit_filter, cfg,
                                vocabulary_size=fold.vocabulary_size, vectors=fold.vectors)
         out = evaluate(model, fold)
-        return name, time.perf_counter() - start, out, (name, float(value), fold.k, model.iterations)
+        return (name, start, time.perf_counter()), out, (name, float(value), fold.k, model.iterations)
 
     linear = [m for m in models if m in (LOGISTIC, SVM)]
     if linear:
@@ -150,12 +161,12 @@ def search(train_docs: DataFrame, folds: list[FoldData], grid_rows: list, cfg: E
     # Each fit is a chain of small jobs; running every candidate at once keeps the cores busy.
     workers = cfg.fit_parallelism or max(spark.sparkContext.defaultParallelism, len(tasks))
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
-        for name, secs, out, fit in pool.map(run_one, tasks):
-            seconds[name] += secs
+        for run, out, fit in pool.map(run_one, tasks):
+            runs.append(run)
             rows.extend(out)
             fits.append(fit)
     scores = spark.createDataFrame(rows, "model string, value double, fold int, side string, macro_f1 double")
-    return SearchResult(scores=scores, seconds=seconds, fits=fits)
+    return SearchResult(scores=scores, runs=runs, fits=fits)
 
 
 def cv_results_table(scores: DataFrame, grid: DataFrame, k: int) -> DataFrame:

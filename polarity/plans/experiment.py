@@ -250,7 +250,7 @@ class Experiment:
 
     @cached_property
     def search_seconds(self) -> dict[str, float]:
-        return {**self.nb_search.seconds, **self.linear_search.seconds}
+        return TU.elapsed_shares(self.nb_search.runs + self.linear_search.runs)
 
     @cached_property
     def cv_table(self) -> DataFrame:
