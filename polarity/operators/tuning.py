@@ -84,6 +84,7 @@ class SearchResult:
     scores: DataFrame  # model, value, fold, side, macro_f1
     runs: list         # (model, start, end) of every fit with its evaluation, in seconds of one clock
     fits: list         # (model, value, fold, iterations) of every fit
+    fitted: dict       # (model, value, fold) -> the model fitted on the other folds
 
 
 def elapsed_shares(runs: list[tuple]) -> dict[str, float]:
@@ -130,6 +131,7 @@ def search(train_docs: DataFrame, folds: list[FoldData], grid_rows: list, cfg: E
     rows: list[tuple] = []
     fits: list[tuple] = []
     runs: list[tuple] = []
+    fitted: dict[tuple, LinearTextModel] = {}
 
     def evaluate(model: LinearTextModel, fold: FoldData) -> list[tuple]:
         m = model.margins_from_weights(fold.features.weights, docs, keys, cfg)
@@ -147,6 +149,7 @@ def search(train_docs: DataFrame, folds: list[FoldData], grid_rows: list, cfg: E
         else:
             model = fit_linear(name, value, fold.features, train_docs, keys, fit_filter, cfg,
                                vocabulary_size=fold.vocabulary_size, vectors=fold.vectors)
+        fitted[name, float(value), fold.k] = model
         out = evaluate(model, fold)
         return (name, start, time.perf_counter()), out, (name, float(value), fold.k, model.iterations)
 
@@ -166,7 +169,7 @@ def search(train_docs: DataFrame, folds: list[FoldData], grid_rows: list, cfg: E
             rows.extend(out)
             fits.append(fit)
     scores = spark.createDataFrame(rows, "model string, value double, fold int, side string, macro_f1 double")
-    return SearchResult(scores=scores, runs=runs, fits=fits)
+    return SearchResult(scores=scores, runs=runs, fits=fits, fitted=fitted)
 
 
 def cv_results_table(scores: DataFrame, grid: DataFrame, k: int) -> DataFrame:

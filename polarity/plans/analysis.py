@@ -5,11 +5,14 @@ Every function takes an ``Experiment`` or its tables and returns a small table.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polarity.config import NAIVE_BAYES
 from polarity.functions import text as T
 from polarity.operators import metrics as M
 from polarity.operators.models import LinearTextModel
@@ -62,6 +65,32 @@ def run_summary(e: Experiment) -> DataFrame:
                     F.col("hi").alias("ci_hi"), (F.col("model") == e.winner).alias("selected")))
 
 
+def suspect_labels(held_out: DataFrame, docs: DataFrame) -> DataFrame:
+    """Training reviews for which every model that never saw them predicts the label they don't carry.
+
+    ``held_out`` has the predictions of those models; ``score`` is that of naive Bayes.
+    """
+    score = F.max(F.when(F.col("model") == NAIVE_BAYES, F.col("score"))).alias("score")
+    doubted = (held_out.groupBy("id").agg(F.count_if(F.col("prediction") == F.col("label")).alias("agree"), score)
+               .where(F.col("agree") == 0).drop("agree"))
+    return docs.join(doubted, "id").select("id", "label", "rating", "score", T.excerpt(F.col("text")).alias("excerpt"))
+
+
+def calibrate(held_out: DataFrame, test: DataFrame, models: dict[str, str]) -> DataFrame:
+    """The probability that a review is positive, from each model's score on its own scale.
+
+    For each model a non-decreasing function is fitted to the labels of training
+    reviews that the model had not seen. It is stored at the path given in
+    ``models`` and loaded from there; between the fitted scores it is linear.
+    """
+    parts = []
+    for name, path in models.items():
+        seen = held_out.where(F.col("model") == name).select("score", F.col("label").cast("double").alias("label"))
+        IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="probability").fit(seen).write().overwrite().save(path)
+        parts.append(IsotonicRegressionModel.load(path).transform(test.where(F.col("model") == name).select("id", "model", "label", "score")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _unknown_share(texts: DataFrame, vocabulary: DataFrame, by: list[str]) -> DataFrame:
     """Share of the tokens of clean texts that are no term of the vocabulary, repeats counted."""
     words = (texts.select(*by, F.explode(T.tokens(F.col("text"))).alias("term"))

@@ -23,7 +23,7 @@ from __future__ import annotations
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -264,6 +264,19 @@ class Experiment:
     def best_rows(self) -> list:
         return self.best_params.collect()
 
+    @cached_property
+    def held_out_predictions(self) -> DataFrame:
+        """Every training review as each model sees it that was fitted, at its selected value, on the other folds only."""
+        fitted = {**self.nb_search.fitted, **self.linear_search.fitted}
+        parts = []
+        for row in self.best_rows:
+            for fold in self.folds:
+                model, inside = fitted[row["model"], row["value"], fold.k], F.col("fold") == fold.k
+                margins = model.margins_from_weights(fold.features.weights.where(inside), self.train_docs.where(inside).select("id", "label"), KEYS, self.cfg)
+                parts.append(margins.select("id", F.lit(model.name).alias("model"), "label", (F.col("margin") > 0).cast("int").alias("prediction"),
+                                            model.score_column().alias("score")))
+        return stored(reduce(DataFrame.unionByName, parts), "held-out-predictions")
+
     @cached_property
     def selection(self) -> DataFrame:
         """The selection record, written before any test prediction and read back."""

@@ -25,7 +25,7 @@ from polarity.operators import features as FT
 from polarity.operators import metrics as M
 from polarity.operators import tuning as TU
 from polarity.operators.models import LinearTextModel
-from polarity.operators.scoring import rejects, score_texts
+from polarity.operators.scoring import explain_texts, rejects, score_texts
 from polarity.operators.similarity import near_duplicate_reviews as near_duplicates
 from polarity.plans import analysis as AN
 from polarity.plans.experiment import KEYS, Experiment, extreme_weights
@@ -631,6 +631,24 @@ def score_requests_batch(spark, tables_dir):
         "request_id", "status", "model", "label", "score", "score_type")
 
 
+def explain_requests(spark, tables_dir):
+    """The five terms of each scored request that weighed most in the selected model's decision."""
+    e = experiment(spark, tables_dir)
+    return explain_texts(_requests(spark, tables_dir).select("request_id", "text"), "request_id", e.load_selected(), e.cfg)
+
+
+def suspect_labels(spark, tables_dir):
+    """Training reviews that probably carry the wrong label, for a person to look at."""
+    e = experiment(spark, tables_dir)
+    return AN.suspect_labels(e.held_out_predictions, e.train_docs)
+
+
+def calibrated_scores(spark, tables_dir):
+    """Test scores of all models as comparable probabilities; each model's calibration is stored beside it."""
+    e = experiment(spark, tables_dir)
+    return AN.calibrate(e.held_out_predictions, e.all_predictions, {name: f"{e.model_path(name)}/calibration" for name in e.refit_models})
+
+
 def request_drift(spark, tables_dir):
     return AN.request_drift(experiment(spark, tables_dir), _requests(spark, tables_dir))
 
