@@ -49,19 +49,19 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, e
 
     All columns stay, and ``copy`` (from 1) is added, replacing one of that
     name. The result depends on the rows and the seed only. Repeated rows get
-    equal counts; an empty table stays empty.
+    equal counts, null texts count as any other, and an empty table stays empty.
     """
-    documents = documents.drop("copy", "mix_source", "mix_below")
+    own = [F.col(f"`{name}`") for name in documents.columns if name != "copy"]
     rates = _rates(documents, weights, epochs)
-    count = F.size(F.filter("mix_below", lambda below: below <= F.col("mix_draw")))
-    copies = (documents.withColumn("mix_draw", _uniform(F.lit(seed), "doc_id", "text"))
-              .join(rates, F.col("source").eqNullSafe(F.col("mix_source")))
-              .withColumn("mix_count", count).filter("mix_count > 0")
-              .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix_count"))))
-              .drop("mix_source", "mix_below", "mix_draw", "mix_count"))
+    # The columns travel in a struct, so that none of them can clash with those added here.
+    rows = documents.select(F.struct(*own).alias("document"), _uniform(F.lit(seed), "doc_id", "text").alias("draw"))
+    count = F.size(F.filter("mix_below", lambda below: below <= F.col("draw")))
+    copies = (rows.join(rates, F.col("document.source").eqNullSafe(F.col("mix_source")))
+              .select("document", count.alias("count")).filter("count > 0")
+              .select("document", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy")))
     # A random partition and a random place in it: no sampling pass, no hot range.
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy", "text")
-    return copies.withColumn("mix_order", order).repartition("mix_order").sortWithinPartitions("mix_order").drop("mix_order")
+    order = F.xxhash64(F.lit(seed + 1), "document.doc_id", "copy", "document.text")
+    return copies.withColumn("order", order).repartition("order").sortWithinPartitions("order").select("document.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
