@@ -49,9 +49,7 @@ class MTree:
         ids, vectors = ids[rank <= k], vectors[rank <= k]
         order = np.argsort(ids)
         self.ids, vectors = ids[order], vectors[order]
-        # Floating-point sums of whole numbers are exact up to here; beyond, Python's own numbers are.
-        largest = float(np.abs(vectors.astype(np.float64)).max(initial=0))
-        self.vectors = vectors.astype(np.float64 if largest ** 2 * vectors.shape[1] * len(ids) < 2.0 ** 52 else object)
+        self.vectors = vectors
         self.k, plain = k, vectors.astype(np.float64)
         norms = (plain ** 2).sum(axis=1)
         self.longest = norms.max(initial=0)
@@ -82,15 +80,19 @@ class MTree:
         Each query goes to its most promising page next; queries that want the
         same page read it together.
         """
-        n, queries = len(self.ids), queries.astype(self.vectors.dtype)
+        n = len(self.ids)
+        # Floating-point sums of whole numbers are exact up to here; beyond, Python's own numbers are.
+        products = float(np.abs(queries.astype(np.float64)).max(initial=0)) * float(np.abs(self.vectors.astype(np.float64)).max(initial=0))
+        kind = np.float64 if products * queries.shape[1] * n < 2.0 ** 52 else object
+        queries, vectors = queries.astype(kind), self.vectors.astype(kind)
         own = (queries.astype(np.float64) ** 2).sum(axis=1) + self.longest
         slack = 1e-6 * (1 + np.sqrt(own))  # for rounding; reading more than needed does no harm
         distance = lambda scores, rows: np.sqrt(np.maximum(own[rows, None] - 2.0 * scores.astype(np.float64), 0))
         bound, to_pivot = (np.full((len(queries), len(self.pages)), np.inf) for _ in range(2))
-        bound[:, 0], to_pivot[:, :1] = 0, distance(queries @ self.vectors[:1].T, np.arange(len(queries)))
+        bound[:, 0], to_pivot[:, :1] = 0, distance(queries @ vectors[:1].T, np.arange(len(queries)))
         # A result's key ranks by score, then by smaller id; the lowest keys stand for no result.
         none = -(int(np.abs(queries.astype(object)).max(initial=0)) * int(np.abs(self.vectors.astype(object)).max(initial=0)) * queries.shape[1] + 1) * n - n
-        best, reach = np.full((len(queries), self.k), none, self.vectors.dtype), np.full(len(queries), np.inf)
+        best, reach = np.full((len(queries), self.k), none, kind), np.full(len(queries), np.inf)
         while True:
             wanted = np.argmin(bound, axis=1)
             active = np.flatnonzero((bound[np.arange(len(queries)), wanted] <= reach) & np.isfinite(bound[np.arange(len(queries)), wanted]))
@@ -101,7 +103,7 @@ class MTree:
                 # An entry is at least this far from a query, by its stored distance to the pivot.
                 least = np.abs(to_pivot[asking, number, None] - page.to_pivot) - (0 if page.radii is None else page.radii)
                 near = np.flatnonzero((least <= reach[asking, None]).any(axis=0))
-                scores = queries[asking] @ self.vectors[page.rows[near]].T
+                scores = queries[asking] @ vectors[page.rows[near]].T
                 if page.pages is not None:
                     children, away = np.array(page.pages)[near], distance(scores, asking)
                     to_pivot[np.ix_(asking, children)] = away
@@ -127,8 +129,9 @@ def whole_numbers(vector: Column, scale: int = SCALE) -> Column:
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` highest inner products of each query vector with all other vectors.
 
-    ``vectors`` has ``vec_id`` and an integer array ``vector``, all of one
-    length; rows with a null in either take no part. An id that repeats counts
+    ``vectors`` has ``vec_id`` and an integer array ``vector``. A query is
+    compared with the vectors of its own length; rows with a null in either
+    column take no part. An id that repeats counts
     once, with its smallest vector. Equal scores are ranked by smaller id.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
@@ -137,6 +140,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     trees, blocks = -(-sizes["n"] // TREE_ROWS) or 1, -(-sizes["queries"] // BLOCK_ROWS) or 1
     part = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    vectors = vectors.withColumn("length", F.size("vector"))
     entries = vectors.withColumn("tree", part(trees, 1)).withColumn("block", every(blocks))
     queries = vectors.filter(is_query).withColumn("block", part(blocks, 2)).withColumn("tree", every(trees))
 
@@ -147,7 +151,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         query_ids, ids, scores = tree.search(asked["vec_id"].to_numpy(), np.stack(asked["vector"].to_numpy()))
         return pd.DataFrame({"query_id": query_ids, "vec_id": ids, "score": scores.astype(np.int64)})
 
-    found = (queries.groupBy("tree", "block").cogroup(entries.groupBy("tree", "block"))
+    found = (queries.groupBy("length", "tree", "block").cogroup(entries.groupBy("length", "tree", "block"))
              .applyInPandas(searched, "query_id long, vec_id long, score long"))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

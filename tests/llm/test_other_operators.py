@@ -28,6 +28,14 @@ def test_mixing_reaches_target_shares(spark):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_mixing_keeps_all_columns(spark):
+    names = ["mix_order", "mix_count", "mix_draw", "mix_source", "mix_below", "order", "draw", "count", "document", "a.b"]
+    rows = [(n, None if n % 3 else "x", "s", *range(10)) for n in range(50)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, ["doc_id", "text", "source", *names]), epochs=3)
+    assert mixed.columns == ["doc_id", "text", "source", *names, "copy"]
+    assert {tuple(r)[3:-1] for r in mixed.collect()} == {tuple(range(10))}
+
+
 def test_url_rules_and_verdicts(spark):
     urls = {1: "http://WWW.Example.com/en/x?y", 2: "https://a.example.com/en/", 3: "https://b.com", 4: "ftp://x.net/es/1#t", 5: None, 6: "no scheme", 7: "http://cheappills.example.org/buy",
             8: "http://gardenworld.example.org/roses", 9: "http://É.org?a://b/c", 10: "http://notcom/en/"}
@@ -77,6 +85,19 @@ def test_search_matches_all_products(spark, monkeypatch):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_search_with_large_numbers_and_several_lengths(spark):
+    pick = random.Random(5)
+    vectors = {n: [pick.randrange(-99, 99) for _ in range(3 + n % 2)] for n in range(120)}
+    vectors |= {100: [2 ** 46 + 1, 3, -(2 ** 45)], 101: [2 ** 40, 7, 5, 1], 200: [], 300: [1] * 9}
+    found = exact_search.top_k(spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>"), F.col("vec_id") % 100 < 2, 5).collect()
+    expected = set()
+    for query in (0, 1, 100, 101, 200, 300):
+        scores = sorted((-sum(a * b for a, b in zip(vectors[query], v)), k) for k, v in vectors.items() if k != query and len(v) == len(vectors[query]))
+        expected |= {(query, rank, k, -s) for rank, (s, k) in enumerate(scores[:5], 1)}
+    assert {tuple(r) for r in found} == expected
+    assert exact_search.top_k(spark.createDataFrame([], "vec_id long, vector array<long>"), F.lit(True)).collect() == []
+
+
 def test_whole_numbers(spark):
     rows = [([0.5, -0.01],), ([float("nan"), 1.0],), ([float("inf"), 1.0],), ([None, 1.0],), (None,)]
     assert [r[0] for r in spark.createDataFrame(rows, "v array<float>").select(exact_search.whole_numbers(F.col("v"))).collect()] == [[32, -1], None, None, None, None]
