@@ -38,6 +38,11 @@ class ExperimentConfig:
     lr_max_iter: int = 2_000
     svm_max_iter: int = 5_000
     solver_tol: float = 1e-4
+    # Loss of the linear SVM ("hinge" or "squared_hinge"), and whether both linear
+    # models penalise their intercept like a weight. The published solvers use
+    # the squared loss and penalise it.
+    svm_loss: str = "hinge"
+    penalised_intercept: bool = False
     # Training vectors per partition for the linear solvers: each solver
     # iteration is one distributed pass, so tiny partitions only add overhead.
     solver_rows_per_partition: int = 100_000
@@ -64,6 +69,7 @@ class ExperimentConfig:
             "ngram_max must be 1 or more": self.ngram_max >= 1,
             "min_df must be 1 or more": self.min_df >= 1,
             "max_df must be above 0 and at most 1": 0 < self.max_df <= 1,
+            f"svm_loss must be {HINGE} or {SQUARED_HINGE}": self.svm_loss in (HINGE, SQUARED_HINGE),
             "max_features must be 1 or more, or None": self.max_features is None or self.max_features >= 1,
         }
         broken = [rule for rule, holds in rules.items() if not holds]
@@ -82,6 +88,7 @@ LABELS = (0, 1)
 NAIVE_BAYES = "multinomial_nb"
 LOGISTIC = "logistic_regression"
 SVM = "linear_svm"
+HINGE, SQUARED_HINGE = "hinge", "squared_hinge"
 BASELINE = "majority_baseline"
 SCORE_TYPES = {
     NAIVE_BAYES: "positive probability",

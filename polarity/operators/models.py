@@ -15,7 +15,8 @@ re-vectorised at scoring time.
 
 Naive Bayes is fitted as pure aggregation over the long feature table. Logistic
 regression and the linear SVM are fitted by MLlib (L-BFGS / OWL-QN; executors
-aggregate gradients, the driver only holds the coefficient vector).
+aggregate gradients, the driver only holds the coefficient vector), the SVM with
+squared hinge loss by ``solvers`` in the same way.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from polarity.config import LOGISTIC, NAIVE_BAYES, SCORE_TYPES, SVM, ExperimentConfig
+from polarity.config import LOGISTIC, NAIVE_BAYES, SCORE_TYPES, SQUARED_HINGE, SVM, ExperimentConfig
 from polarity.operators.features import FeatureSet, feature_arrays
+from polarity.operators.solvers import fit_squared_hinge
 from polarity.session import new_run_dir
 
 
@@ -177,14 +179,25 @@ _SPARSE = 0
 
 
 def training_vectors(features: FeatureSet, docs: DataFrame, keys: list[str], fit_filter: F.Column,
-                     size: int, partitions: int = 1) -> DataFrame:
+                     size: int, partitions: int = 1, constant: bool = False) -> DataFrame:
     """(features vector, label) of the fitting documents; empty documents included.
 
     They are written to the shared folder as plain structs, in as many files as
     the solver is to have tasks, and read back as vectors.
+
+    With ``constant`` every vector ends in a 1, whose weight is a penalised
+    intercept. MLlib ignores features that never vary, so about half of the
+    rows, chosen by key, change the sign of their vector and their label. The
+    losses of both linear models are the same for such a row.
     """
     fit_docs = docs.where(fit_filter).select(*keys, "label")
     arrays = feature_arrays(fit_docs, features.weights.where(fit_filter), keys)
+    if constant:
+        turned = F.pmod(F.xxhash64(*keys), F.lit(2)) == 1
+        signed = F.transform(F.concat("weights", F.array(F.lit(1.0))), lambda x: F.when(turned, -x).otherwise(x))
+        arrays = arrays.select(F.concat("indices", F.array(F.lit(size))).alias("indices"), signed.alias("weights"),
+                               F.when(turned, 1 - F.col("label")).otherwise(F.col("label")).alias("label"))
+        size += 1
     vector = F.struct(F.lit(_SPARSE).cast("byte").alias("type"), F.lit(size).alias("size"), "indices", F.col("weights").alias("values"))
     folder = new_run_dir(docs.sparkSession, "vectors")
     arrays.select(vector.alias("features"), F.col("label").cast("double").alias("label")).repartition(partitions).write.parquet(folder)
@@ -197,35 +210,33 @@ def fit_linear(name: str, c_value: float, features: FeatureSet, docs: DataFrame,
     """Fit L2 logistic regression or linear SVM minimising C*sum(loss) + ||w||^2/2.
 
     MLlib minimises mean(loss) + regParam/2 * ||w||^2, so regParam = 1/(C*n).
-    The intercept is not penalised. Reaching the iteration limit raises.
+    ``cfg`` says which loss the SVM has and whether the intercept is penalised
+    like a weight; given ``vectors`` must then have the constant feature.
+    Reaching the iteration limit raises.
     """
     size = vocabulary_size if vocabulary_size is not None else features.vocab.table.count()
-    data = vectors if vectors is not None else training_vectors(features, docs, keys, fit_filter, size)
-    n = data.count()
-    reg = 1.0 / (c_value * n)
-    if name == LOGISTIC:
-        est = LogisticRegression(regParam=reg, elasticNetParam=0.0, standardization=False,
-                                 fitIntercept=True, maxIter=cfg.lr_max_iter, tol=cfg.solver_tol,
-                                 family="binomial")
-        limit = cfg.lr_max_iter
-    elif name == SVM:
-        est = LinearSVC(regParam=reg, standardization=False, fitIntercept=True,
-                        maxIter=cfg.svm_max_iter, tol=cfg.solver_tol)
-        limit = cfg.svm_max_iter
-    else:
+    constant = cfg.penalised_intercept
+    data = vectors if vectors is not None else training_vectors(features, docs, keys, fit_filter, size, constant=constant)
+    if name not in (LOGISTIC, SVM):
         raise ValueError(f"unknown linear model {name}")
-    model = est.fit(data)
-    summary = model.summary() if callable(model.summary) else model.summary
-    iterations = int(summary.totalIterations)
+    limit = cfg.lr_max_iter if name == LOGISTIC else cfg.svm_max_iter
+    if name == SVM and cfg.svm_loss == SQUARED_HINGE:
+        coef, bias, iterations = fit_squared_hinge(data, size + constant, c_value, not constant, cfg.solver_tol, limit)
+    else:
+        settings = {"regParam": 1.0 / (c_value * data.count()), "standardization": False, "fitIntercept": not constant,
+                    "maxIter": limit, "tol": cfg.solver_tol}
+        est = LogisticRegression(elasticNetParam=0.0, family="binomial", **settings) if name == LOGISTIC else LinearSVC(**settings)
+        model = est.fit(data)
+        summary = model.summary() if callable(model.summary) else model.summary
+        coef, bias, iterations = model.coefficients.toArray(), float(model.intercept), int(summary.totalIterations)
     if iterations >= limit:
         raise ConvergenceError(f"{name} with C={c_value} did not converge within {limit} iterations")
-    coef = model.coefficients.toArray().tolist()
+    if constant:
+        coef, bias = coef[:-1], float(coef[-1])
     spark = docs.sparkSession
-    weights = spark.createDataFrame(list(enumerate(coef)), "idx int, weight double")
+    weights = spark.createDataFrame(list(enumerate(coef.tolist())), "idx int, weight double")
     table = (features.vocab.table.select("term", "idx", "idf")
              .join(F.broadcast(weights), "idx")
              .select("term", "idx", "idf", "weight"))
     return LinearTextModel(name=name, param="C", value=float(c_value), table=table,
-                           bias=float(model.intercept), vocabulary_size=size, iterations=iterations)
-
-
+                           bias=bias, vocabulary_size=size, iterations=iterations)

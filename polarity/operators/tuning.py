@@ -159,7 +159,7 @@ def search(train_docs: DataFrame, folds: list[FoldData], grid_rows: list, cfg: E
         for fold in folds:
             if fold.vectors is None:
                 fold.vectors = training_vectors(fold.features, train_docs, keys, F.col("fold") != fold.k,
-                                                fold.vocabulary_size, parts)
+                                                fold.vocabulary_size, parts, cfg.penalised_intercept)
     tasks = [(m, v, fold) for (m, _, v) in grid_rows if m in models for fold in folds]
     # Each fit is a chain of small jobs; running every candidate at once keeps the cores busy.
     workers = cfg.fit_parallelism or max(spark.sparkContext.defaultParallelism, len(tasks))

@@ -324,7 +324,7 @@ class Experiment:
     @cached_property
     def train_vectors(self) -> DataFrame:
         return training_vectors(self.features, self.docs, KEYS, F.col("split") == "train", self.vocabulary_size,
-                                TU.solver_partitions(self.train_docs, self.cfg))
+                                TU.solver_partitions(self.train_docs, self.cfg), self.cfg.penalised_intercept)
 
     def load_selected(self) -> LinearTextModel:
         """The winner as stored by the refit, loaded from storage (never refitted)."""

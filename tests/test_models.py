@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from polarity.config import DEFAULT_CONFIG, LOGISTIC, NAIVE_BAYES, SVM
+from polarity.config import DEFAULT_CONFIG, LOGISTIC, NAIVE_BAYES, SQUARED_HINGE, SVM
 from polarity.operators import features as FT
+from polarity.operators import solvers
 from polarity.operators import tuning as TU
-from polarity.operators.models import LinearTextModel, fit_linear, fit_naive_bayes
+from polarity.operators.models import LinearTextModel, fit_linear, fit_naive_bayes, training_vectors
 from polarity.operators.scoring import score_texts
 from polarity.plans.experiment import Experiment
 from tests import brute_force as ref
@@ -172,3 +175,64 @@ def test_margins_from_stored_weights_equal_margins_from_counts(spark, toy, name)
     assert a.keys() == b.keys()
     for k in a:
         assert b[k] == pytest.approx(a[k], abs=1e-12)
+
+
+def _rows_of(vectors, size):
+    """Dense features and labels as -1 and 1."""
+    rows = vectors.collect()
+    x = np.array([r["features"].toArray() for r in rows]).reshape(len(rows), size)
+    return x, 2 * np.array([r["label"] for r in rows]) - 1
+
+
+def _newton(x, y, c, loss, penalised):
+    """Exact minimiser of C * sum(loss) + |w|^2 / 2 over dense rows, by full Newton steps that halve until the value falls."""
+    x = np.hstack([x, np.ones((len(x), 1))])
+    ridge = np.ones(x.shape[1])
+    ridge[-1] = penalised
+
+    def value(w):
+        m = y * (x @ w)
+        return c * (np.logaddexp(0, -m).sum() if loss == LOGISTIC else (np.maximum(0, 1 - m) ** 2).sum()) + (ridge * w * w).sum() / 2
+
+    w = np.zeros(x.shape[1])
+    for _ in range(100):
+        m = y * (x @ w)
+        if loss == LOGISTIC:
+            p = 1 / (1 + np.exp(m))
+            first, second = -p * y, p * (1 - p)
+        else:
+            first, second = -2 * y * np.maximum(0, 1 - m), 2.0 * (m < 1)
+        step = np.linalg.solve(c * (x.T * second) @ x + np.diag(ridge + 1e-12), c * x.T @ first + ridge * w)
+        while value(w - step) > value(w) and np.abs(step).max() > 1e-12:
+            step = step / 2
+        w = w - step
+    return w
+
+
+@pytest.mark.parametrize("name,penalised", [(LOGISTIC, True), (LOGISTIC, False), (SVM, True), (SVM, False)])
+def test_linear_models_reach_the_exact_optimum(spark, toy, name, penalised):
+    docs, _, fs = toy
+    train = (F.col("split") == "train") & (F.col("id") > "d12")  # unequal classes, so the intercept matters
+    train = train & ((F.col("label") == 1) | (F.col("id") > "d40"))
+    size = fs.vocab.table.count()
+    cfg = CFG.with_(svm_loss=SQUARED_HINGE, penalised_intercept=penalised, solver_tol=1e-7)
+    x, y = _rows_of(training_vectors(fs, docs, ["id"], train, size), size)
+    exact = _newton(x, y, 2.0, name, penalised)
+    model = fit_linear(name, 2.0, fs, docs, ["id"], train, cfg)
+    assert model.bias == pytest.approx(exact[-1], abs=1e-3)
+    for row in model.table.collect():
+        assert row["weight"] == pytest.approx(exact[row["idx"]], abs=1e-3)
+
+
+def test_squared_hinge_gradient_is_the_same_for_any_partitions_and_blocks(spark, monkeypatch):
+    """Made-up vectors, some of them empty, over more partitions than rows; blocks smaller than the vocabulary."""
+    rows = [(Vectors.sparse(5, {0: 1.0, 4: -2.0}), 1.0), (Vectors.sparse(5, {}), 0.0), (Vectors.sparse(5, {2: 0.5}), 0.0)]
+    weights = np.array([0.1, 0.0, 3.0, 0.0, 0.2, -0.3])
+    x, y = np.array([r[0].toArray() for r in rows]), np.array([1, -1, -1])
+    short = np.maximum(0, 1 - y * (x @ weights[:-1] + weights[-1]))
+    expected = np.append(x.T @ (-2 * y * short), (-2 * y * short).sum())
+    monkeypatch.setattr(solvers, "BLOCK", 4)
+    for parts in (1, 7):
+        loss, gradient = solvers.squared_hinge_sums(spark.createDataFrame(rows, ["features", "label"]).repartition(parts), 5)(weights)
+        assert loss == pytest.approx((short ** 2).sum())
+        assert gradient == pytest.approx(expected)
