@@ -9,15 +9,19 @@ from functools import reduce
 from itertools import combinations
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polarity.config import NAIVE_BAYES
+from polarity.config import HINGE, LOGISTIC, NAIVE_BAYES, SQUARED_HINGE, SVM
 from polarity.functions import text as T
 from polarity.operators import metrics as M
-from polarity.operators.models import LinearTextModel
+from polarity.operators.models import LinearTextModel, fit_linear, training_vectors
 from polarity.operators.scoring import score_texts
-from polarity.plans.experiment import Experiment, extreme_weights
+from polarity.operators.tuning import solver_partitions
+from polarity.pipeline import MacroF1, TextClassifier
+from polarity.plans.experiment import KEYS, Experiment, extreme_weights
+from polarity.session import stored
 
 
 def model_agreement(preds: DataFrame, models: list[str]) -> DataFrame:
@@ -65,6 +69,39 @@ def run_summary(e: Experiment) -> DataFrame:
                     F.col("hi").alias("ci_hi"), (F.col("model") == e.winner).alias("selected")))
 
 
+def linear_objectives(e: Experiment) -> DataFrame:
+    """Each linear model at its selected C under every loss it can have, with a free and with a penalised intercept.
+
+    One row per fit: its intercept and iterations, its metrics on the test
+    reviews, and the share of them that it labels like the run's own model.
+    """
+    train, parts, fits = F.col("split") == "train", solver_partitions(e.train_docs, e.cfg), []
+    best = {r["model"]: r["value"] for r in e.best_rows}
+    for penalised in (False, True):
+        vectors = training_vectors(e.features, e.docs, KEYS, train, e.vocabulary_size, parts, constant=penalised)
+        for name, loss in ((LOGISTIC, "logistic"), (SVM, HINGE), (SVM, SQUARED_HINGE)):
+            cfg = e.cfg.with_(penalised_intercept=penalised, svm_loss=SQUARED_HINGE if loss == SQUARED_HINGE else HINGE)
+            fits.append((loss, penalised, fit_linear(name, best[name], e.features, e.docs, KEYS, train, cfg, e.vocabulary_size, vectors)))
+    about = e.spark.createDataFrame([(str(n), m.name, loss, penalised, m.value, m.bias, m.iterations) for n, (loss, penalised, m) in enumerate(fits)],
+                                    "fit string, model string, loss string, penalised_intercept boolean, c double, intercept double, iterations int")
+    preds = stored(reduce(DataFrame.unionByName, [e.test_predictions(m).withColumn("fit", F.lit(str(n))) for n, (_, _, m) in enumerate(fits)]), "objectives")
+    own = e.all_predictions.select("id", "model", F.col("prediction").alias("_own"))
+    agreement = preds.join(own, ["id", "model"]).groupBy("fit").agg(F.avg((F.col("prediction") == F.col("_own")).cast("double")).alias("agreement"))
+    metrics = M.classification_metrics(preds.withColumn("model", F.col("fit"))).select(F.col("model").alias("fit"), "accuracy", "macro_f1", "roc_auc")
+    return about.join(metrics, "fit").join(agreement, "fit").drop("fit")
+
+
+def pipeline_search(e: Experiment) -> DataFrame:
+    """Smoothing values of naive Bayes compared by Spark ML's own cross-validation on the run's folds; one row per value."""
+    classifier = TextClassifier(cleaned=True, config=e.cfg)
+    values = [value for name, _, value in e.grid_rows if name == NAIVE_BAYES]
+    search = CrossValidator(estimator=classifier, estimatorParamMaps=ParamGridBuilder().addGrid(classifier.value, values).build(),
+                            evaluator=MacroF1(), numFolds=e.cfg.cv_folds, foldCol="fold", parallelism=len(values))
+    found = search.fit(e.train_docs.select("id", "text", "label", "fold"))
+    rows = [(value, float(mean), value == found.bestModel.fitted.value) for value, mean in zip(values, found.avgMetrics, strict=True)]
+    return e.spark.createDataFrame(rows, "alpha double, mean_macro_f1 double, selected boolean")
+
+
 def suspect_labels(held_out: DataFrame, docs: DataFrame) -> DataFrame:
     """Training reviews for which every model that never saw them predicts the label they don't carry.
 

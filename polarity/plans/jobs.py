@@ -423,6 +423,14 @@ def model_agreement(spark, tables_dir):
     return AN.model_agreement(e.all_predictions, list(e.refit_models))
 
 
+def linear_objectives(spark, tables_dir):
+    return AN.linear_objectives(experiment(spark, tables_dir))
+
+
+def pipeline_search(spark, tables_dir):
+    return AN.pipeline_search(experiment(spark, tables_dir))
+
+
 def _winner_tables(e: Experiment) -> dict[str, DataFrame]:
     return {
         "winner_differences": AN.winner_differences(e.bootstrap_all, e.all_predictions, e.winner),
