@@ -9,6 +9,7 @@ covered gives its label. Short fixed phrases are read off the same pass.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from functools import cache
 
@@ -155,31 +156,36 @@ def scan(text: str | None) -> tuple[int, list[tuple[str, int, int]], list[tuple[
 
 
 def _chains(auto: Automaton, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-    """Join runs that follow each other in the text and in one template."""
-    open_chains: dict[int, list[int]] = {}  # template: first word, last word, last template word, words covered
-    spans = []
-
-    def close(template: int, chain: list[int]) -> None:
-        share = chain[3] / len(auto.templates[template])
-        if share >= COVERED:
-            spans.append((TEMPLATES[template][0], chain[0], chain[1], min(1.0, share)))
+    """Join runs that follow each other in the text and in one template, so that they cover as much of it as they can.
 
+    Every run continues the best chain that ends before it in both, or starts
+    one. A stray match late in a template so never keeps a notice after it from
+    being found. Of chains that overlap in the text, the one that covers most stays.
+    """
+    links: dict[int, list[tuple[int, int, int, int]]] = {}  # template: words covered, first word, last word, last template word
+    recent: dict[int, int] = {}  # template: first link that a later run can still reach
     for last, size, state in runs:
         for template, end in sorted(auto.ends[state]):
             first, begin = last - size + 1, end - size + 1
-            chain = open_chains.get(template)
-            if chain and first - chain[1] <= GAP_WORDS and end > chain[2]:
-                # Words that both runs cover count once.
-                chain[3] += end - max(begin - 1, chain[2])
-                chain[1], chain[2] = last, end
-                continue
-            if chain and last <= chain[1]:
-                continue
-            if chain:
-                close(template, chain)
-            open_chains[template] = [first, last, end, size]
-    for template, chain in open_chains.items():
-        close(template, chain)
+            known, start = links.setdefault(template, []), recent.get(template, 0)
+            while start < len(known) and known[start][2] < last - len(auto.templates[template]) - GAP_WORDS:
+                start += 1
+            recent[template] = start
+            # Words that two runs cover count once.
+            longer = [(covered + end - max(begin - 1, until), -since) for covered, since, to, until in known[start:]
+                      if to < last and first - to <= GAP_WORDS and until < end]
+            covered, since = max([(size, -first), *longer])
+            known.append((covered, -since, last, end))
+    spans = []
+    for template, known in links.items():
+        words_of, taken = len(auto.templates[template]), []
+        for covered, first, last, _ in sorted(known, key=lambda link: (-link[0], link[1:])):
+            if covered < COVERED * words_of:
+                break
+            at = bisect(taken, (first, last))
+            if (at == 0 or taken[at - 1][1] < first) and (at == len(taken) or last < taken[at][0]):
+                taken.insert(at, (first, last))
+                spans.append((TEMPLATES[template][0], first, last, min(1.0, covered / words_of)))
     return sorted(spans, key=lambda s: s[1:3] + (s[0],))
 
 

@@ -184,6 +184,18 @@ def test_licenses(spark):
     assert found[7]["spans"][0]["label"] == "mit" and 0.8 <= found[7]["spans"][0]["coverage"] < 1
 
 
+def test_license_after_a_stray_match_of_its_own_words():
+    notice = licenses.TEMPLATES[1][1]
+    size = len(licenses.words(notice))
+    stray = "copies of the Software, "
+    assert licenses.scan(stray + notice)[2] == [("mit", 4, 3 + size, 1.0)]
+    assert licenses.scan(stray + notice + " and " + stray + notice + " " + stray)[2] == [("mit", 4, 3 + size, 1.0), ("mit", 9 + size, 8 + 2 * size, 1.0)]
+    # A notice with foreign words inside is one span over all of it.
+    cut = notice.replace("including", "[page 2] including")
+    (label, first, last, coverage), = licenses.scan(stray * 30 + cut)[2]
+    assert (label, first, last, coverage) == ("mit", 120, 121 + size, 1.0)
+
+
 def test_quality_on_held_out_documents(spark):
     rows = [(n, _text(n, 60) if n % 3 else " ".join(f"{w}$$" for w in _text(n, 60).split()), int(n % 3 > 0)) for n in range(600)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
