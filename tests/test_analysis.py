@@ -58,3 +58,20 @@ def test_audit_finds_changed_results(spark, sf0001):
     metrics.write.mode("overwrite").json(f"{e.run_dir}/results/metrics")
     second = {r["check"]: r["failed"] for r in jobs.verify_stored_results(spark, sf0001).collect()}
     assert (second["selection"], second["metrics"], second["cv"]) == (1, 3, 0)
+
+
+def test_cross_validation_of_whole_pipelines_finds_the_scores_of_the_search(spark, sf0001):
+    table = {r["value"]: r for r in jobs.cv_results_table(spark, sf0001).where("model = 'multinomial_nb'").collect()}
+    found = jobs.pipeline_search(spark, sf0001).collect()
+    assert {r["alpha"]: r["mean_macro_f1"] for r in found} == pytest.approx({v: r["mean_valid"] for v, r in table.items()})
+    assert sum(r["selected"] for r in found) == 1
+
+
+def test_objectives_of_the_linear_models(spark, sf0001):
+    rows = {(r["model"], r["loss"], r["penalised_intercept"]): r for r in jobs.linear_objectives(spark, sf0001).collect()}
+    assert len(rows) == 6
+    # The run's own models have a free intercept, and the SVM the plain hinge loss.
+    assert rows["logistic_regression", "logistic", False]["agreement"] == rows["linear_svm", "hinge", False]["agreement"] == 1
+    for r in rows.values():
+        free = rows[r["model"], r["loss"], False]
+        assert not r["penalised_intercept"] or abs(r["intercept"]) <= abs(free["intercept"]) + 1e-3
