@@ -1,12 +1,11 @@
 """Near duplicates: an exact Jaccard join of five-word shingle sets by universe partition.
 
 Sets of like size share a partition of the universe of shingles into segments.
-If two sets are similar enough, they differ in so few shingles that they agree
-in one segment, or in one segment but for a single shingle. So each set is
-indexed by its parts in all segments and, in some segments, by the parts with
-one shingle left out. How many segments there are, and in how many of them one
-difference is allowed, follows from a cost estimate for each size band.
-Candidates are verified on the sets themselves.
+Similar sets differ in so few shingles that they agree in many segments. So
+each set is indexed by its parts in the segments, but for the most frequent
+ones: a pair agrees in more segments than either set leaves out, so the rarest
+part that both hold is indexed for both. Parts that no other set holds are left
+out as well. Candidates are verified on the sets themselves.
 
 Before that, sets that can't have a partner are set aside. A partner shares at
 least three quarters of a set's shingles. In a fixed part of the universe a
@@ -17,7 +16,6 @@ set with more of them is done.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,8 +36,12 @@ PERCENT = 75
 SHARE = 0.4
 #: Documents for each bucket of that count, and shingles gathered before a task passes them on.
 BUCKET_DOCUMENTS, GATHERED = 8000, 1_000_000
-#: Cost of a candidate, in index entries, and the shingles that add one more.
-CANDIDATE_COST, COST_SHINGLES = 3, 100
+#: Shingles in a segment, on average over the largest sets of a band.
+SEGMENT_SHINGLES = 2
+#: Cells in which the holders of parts are counted: 16 MB, whatever the input. They lie in blocks that are added up one by one.
+CELLS, BLOCK = 1 << 24, 1 << 16
+#: Factor of the logarithm by which a cell keeps its count in a byte. One holder gives just this number, more give larger ones.
+LOG_FACTOR = 12
 #: Bits of the filter that tells which sets to keep from the second scan: 4 MB, whatever the input.
 FILTER_BITS = 1 << 25
 
@@ -124,57 +126,97 @@ while BANDS[-1] < 1 << 40:
 
 
 def segments(band: int, sets: int) -> tuple[int, int]:
-    """Number of segments for pairs whose larger set is in a band, and in how many of them one difference is allowed.
+    """Number of segments for pairs whose larger set is in a band, and how many of them every set can leave out.
 
-    Two such sets differ in ``most`` shingles at most. Every plain segment takes
-    one difference to break and every tolerant one two, so they must add up to
-    more. Fewer, larger segments need more tolerance and with it more index
-    entries; more, smaller ones agree by chance more often, most of all when empty.
+    Two such sets differ in ``most`` shingles at most, and each difference
+    breaks one segment. In all others they agree, and one of those is enough to
+    find the pair. Small sets get more segments the more sets there are, so
+    that they have enough parts with shingles and don't meet in empty ones.
     """
     size = BANDS[band + 1] - 1
     most = 2 * size * (100 - PERCENT) // (100 + PERCENT)
+    count = max(most + 1, size // SEGMENT_SHINGLES, 4 * sets.bit_length())
+    return count, count - most - 1
 
-    def cost(count: int) -> float:
-        tolerant, mean = most + 1 - count, size / count
-        chance = math.exp(-2 * mean) * (count - tolerant + tolerant * (1 + 2 * mean))
-        return sets * (count + tolerant * mean) + (CANDIDATE_COST + size / COST_SHINGLES) * sets ** 2 / 2 * chance
 
-    least = -(-(most + 1) // 2)
-    count = min(sorted({least + k * (most + 1 - least) // 12 for k in range(13)}), key=cost)
-    return count, most + 1 - count
-
-
-def _entries(own: np.ndarray, band: int, count: int, tolerant: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index entries of a set for a band, and which of them leave a shingle out."""
+def _parts(own: np.ndarray, band: int, count: int) -> np.ndarray:
+    """A name for what a set holds in each segment of a band."""
     mixed = arrays.mix(own ^ np.uint64(band + 1))
     place = (mixed % np.uint64(count)).astype(np.int64)
     order = np.argsort(place, kind="stable")
-    place, mixed = place[order], mixed[order]
-    total = np.append(np.uint64(0), np.cumsum(mixed, dtype=np.uint64))
-    cut = np.searchsorted(place, np.arange(count + 1))
-    part = total[cut[1:]] - total[cut[:-1]]
-    without = np.flatnonzero(place < tolerant)
-    sums = np.concatenate([part, part[place[without]] - mixed[without]])
-    name = np.concatenate([np.arange(count), place[without]]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band)
-    return arrays.mix(arrays.mix(name) + sums).view(np.int64), np.arange(len(sums)) >= count
+    total = np.append(np.uint64(0), np.cumsum(mixed[order], dtype=np.uint64))
+    cut = np.searchsorted(place[order], np.arange(count + 1))
+    name = np.arange(count).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band)
+    return arrays.mix(arrays.mix(name) + total[cut[1:]] - total[cut[:-1]])
+
+
+def _banded(batch: pa.RecordBatch, plan: dict[int, tuple[int, int]]) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Key, size, band and parts of each set: for pairs with a set of its own band or below, and for pairs with one of the band above."""
+    for key, data in zip(batch.column("key").to_pylist(), batch.column("shingles").to_pylist(), strict=True):
+        own = np.frombuffer(data, np.uint64)
+        band = int(np.searchsorted(BANDS, len(own), side="right")) - 1
+        for b in (band, band + 1):
+            if b in plan:
+                yield key, len(own), b, _parts(own, b, plan[b][0])
+
+
+def _holders(sets: DataFrame, plan: dict[int, tuple[int, int]]) -> Broadcast:
+    """About how many sets hold a part: counts by cell, on a logarithmic scale."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sent() -> pa.RecordBatch:
+            cells, counts = np.unique((np.concatenate(held) % np.uint64(CELLS)).astype(np.uint32), return_counts=True)
+            cut = np.searchsorted(cells, np.arange(0, CELLS + 1, BLOCK))
+            filled = np.flatnonzero(np.diff(cut))
+            columns = [[x[cut[k]:cut[k + 1]].tobytes() for k in filled] for x in ((cells % BLOCK).astype(np.uint16), counts.astype(np.uint32))]
+            return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *[pa.array(c, pa.binary()) for c in columns]], ["block", "cells", "counts"])
+
+        held, size = [], 0
+        for batch in arrays.slices(batches, "shingles"):
+            for _, _, _, parts in _banded(batch, plan):
+                held.append(parts)
+                size += len(parts)
+            if size > GATHERED:
+                yield sent()
+                held, size = [], 0
+        if held:
+            yield sent()
+
+    def added(group: pd.DataFrame) -> pd.DataFrame:
+        cells, counts = np.frombuffer(b"".join(group["cells"]), np.uint16), np.frombuffer(b"".join(group["counts"]), np.uint32)
+        total = np.bincount(cells, counts, BLOCK)
+        scaled = np.minimum(255, LOG_FACTOR * np.log2(1 + total)).astype(np.uint8)
+        return pd.DataFrame({"block": group["block"][:1], "scaled": [scaled.tobytes()]})
+
+    blocks = (sets.select("key", "shingles").mapInArrow(counted, "block int, cells binary, counts binary")
+              .groupBy("block").applyInPandas(added, "block int, scaled binary").collect())
+    whole = bytearray(CELLS)
+    for row in blocks:
+        whole[row["block"] * BLOCK:(row["block"] + 1) * BLOCK] = row["scaled"]
+    return sets.sparkSession.sparkContext.broadcast(bytes(whole))
 
 
 def _index(sets: DataFrame, plan: dict[int, tuple[int, int]]) -> DataFrame:
-    """Entries of all sets: for pairs with a set of their own band or below, and for pairs with one of the band above."""
+    """Entries of all sets: the rarest parts of each, without those that it holds alone."""
+    holders = _holders(sets, plan)
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scaled = np.frombuffer(holders.value, np.uint8)
         for batch in arrays.slices(batches, "shingles"):
-            parts = []
-            for key, data in zip(batch.column("key").to_pylist(), batch.column("shingles").to_pylist(), strict=True):
-                own = np.frombuffer(data, np.uint64)
-                band = int(np.searchsorted(BANDS, len(own), side="right")) - 1
-                parts += [(key, len(own), *_entries(own, b, *plan[b])) for b in (band, band + 1) if b in plan]
-            if parts:
-                repeat = lambda k: np.repeat([p[k] for p in parts], [len(p[2]) for p in parts])
-                columns = [np.concatenate([p[2] for p in parts]), repeat(0), repeat(1), np.concatenate([p[3] for p in parts])]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["entry", "key", "size", "partial"])
-
-    return sets.select("key", "shingles").mapInArrow(indexed, "entry long, key long, size long, partial boolean")
+            kept = []
+            for key, size, band, parts in _banded(batch, plan):
+                count, spare = plan[band]
+                # A partner is no larger than the band and the set allow, so small sets can leave out more.
+                largest = min(BANDS[band + 1] - 1, size * 100 // PERCENT)
+                most = (size + largest) * (100 - PERCENT) // (100 + PERCENT)
+                often = scaled[parts % np.uint64(CELLS)]
+                rare = np.lexsort((parts, often))[:min(count - spare, most + 1)]
+                kept.append((key, size, parts[rare[often[rare] > LOG_FACTOR]].view(np.int64)))
+            if kept:
+                repeat = lambda k: np.repeat([x[k] for x in kept], [len(x[2]) for x in kept])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, [np.concatenate([x[2] for x in kept]), repeat(0), repeat(1)])), ["entry", "key", "size"])
+
+    return sets.select("key", "shingles").mapInArrow(indexed, "entry long, key long, size long")
 
 
 def _histogram(own: np.ndarray) -> bytes:
@@ -226,19 +268,19 @@ def _groups(sets: DataFrame) -> DataFrame:
     plan = {b: segments(b, counts.get(b, 0) + counts.get(b - 1, 0)) for b in counts}
     entries = _index(sets, plan).repartition("entry")  # one shuffle for both uses
     near = lambda a, b: (F.greatest(a, b) * PERCENT <= F.least(a, b) * 100)
-    first = (entries.groupBy("entry").agg(F.min(F.when(~F.col("partial"), F.struct("key", "size"))).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1 and first is not null").select("entry", "first"))
+    first = (entries.groupBy("entry").agg(F.min(F.struct("key", "size")).alias("first"), F.count("*").alias("n"))
+             .filter("n > 1").select("entry", "first"))
     shared = stored(entries.join(first, "entry"), "shared-entries")
     pairs = cut_lineage(shared.filter((F.col("key") != F.col("first.key")) & near(F.col("size"), F.col("first.size")))
                         .select(F.greatest("key", "first.key").alias("a"), F.least("key", "first.key").alias("b")).distinct())
     links = _verified(pairs, sets)
     groups = components(links)
     left = (shared.drop("first").join(groups, F.col("key") == F.col("node"), "left")
-            .select("entry", "key", "size", "partial", F.coalesce("component", "key").alias("component")))
+            .select("entry", "key", "size", F.coalesce("component", "key").alias("component")))
     mixed = left.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("entry")
     left = left.join(mixed, "entry")
     right = left.select("entry", *[F.col(c).alias(f"{c}_b") for c in left.columns[1:]])
-    more = (left.join(right, "entry").filter("component < component_b and not (partial and partial_b)").filter(near(F.col("size"), F.col("size_b")))
+    more = (left.join(right, "entry").filter("component < component_b").filter(near(F.col("size"), F.col("size_b")))
             .select(F.greatest("key", "key_b").alias("a"), F.least("key", "key_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
     more = _verified(more, sets)
     return groups if more.isEmpty() else components(links.unionByName(more))
