@@ -38,6 +38,9 @@ SHARE = 0.4
 BUCKET_DOCUMENTS, GATHERED = 8000, 1_000_000
 #: Shingles in a segment, on average over the largest sets of a band.
 SEGMENT_SHINGLES = 2
+#: Words of 64 cells in which two sets are compared before they become a candidate.
+PARITY_WORDS = 8
+PARITIES = [f"parity_{k}" for k in range(PARITY_WORDS)]
 #: Cells in which the holders of parts are counted: 16 MB, whatever the input. They lie in blocks that are added up one by one.
 CELLS, BLOCK = 1 << 24, 1 << 16
 #: Factor of the logarithm by which a cell keeps its count in a byte. One holder gives just this number, more give larger ones.
@@ -226,6 +229,16 @@ def _histogram(own: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each cell, whether an odd number of shingles falls into it. Two sets differ in no more cells than shingles."""
+    for batch in batches:
+        cells = [np.bincount((np.frombuffer(data, np.uint64) >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+                 for data in batch.column("shingles").to_pylist()]
+        words = np.packbits(np.array(cells, np.uint8).reshape(-1, 64 * PARITY_WORDS), axis=1).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("key"), *[pa.array(words[:, k].copy()) for k in range(PARITY_WORDS)]],
+                                         ["key", *PARITIES])
+
+
 def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Leave out pairs whose histograms differ in more shingles than similar sets can."""
     for batch in batches:
@@ -262,7 +275,8 @@ def _groups(sets: DataFrame) -> DataFrame:
 
     Sets that share an index entry are first compared with the smallest key
     among them only, which joins large groups of copies at once. After that,
-    all pairs that share an entry and are still unconnected are compared.
+    all pairs that share an entry and are still unconnected are compared, but
+    for those that differ in too many cells.
     """
     counts = dict(sets.groupBy("band").count().collect())
     plan = {b: segments(b, counts.get(b, 0) + counts.get(b - 1, 0)) for b in counts}
@@ -275,12 +289,15 @@ def _groups(sets: DataFrame) -> DataFrame:
                         .select(F.greatest("key", "first.key").alias("a"), F.least("key", "first.key").alias("b")).distinct())
     links = _verified(pairs, sets)
     groups = components(links)
-    left = (shared.drop("first").join(groups, F.col("key") == F.col("node"), "left")
-            .select("entry", "key", "size", F.coalesce("component", "key").alias("component")))
+    parities = sets.select("key", "shingles").mapInArrow(_parities, ", ".join(["key long", *[f"{p} long" for p in PARITIES]]))
+    known = cut_lineage(parities.join(groups, F.col("key") == F.col("node"), "left").select("key", F.coalesce("component", "key").alias("component"), *PARITIES))
+    left = shared.drop("first").join(known, "key").select("entry", "key", "size", "component", *PARITIES)
     mixed = left.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("entry")
     left = left.join(mixed, "entry")
     right = left.select("entry", *[F.col(c).alias(f"{c}_b") for c in left.columns[1:]])
-    more = (left.join(right, "entry").filter("component < component_b").filter(near(F.col("size"), F.col("size_b")))
+    differing = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"{p}_b"))) for p in PARITIES), F.lit(0))
+    alike = differing * (100 + PERCENT) <= (F.col("size") + F.col("size_b")) * (100 - PERCENT)
+    more = (left.join(right, "entry").filter("component < component_b").filter(near(F.col("size"), F.col("size_b"))).filter(alike)
             .select(F.greatest("key", "key_b").alias("a"), F.least("key", "key_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
     more = _verified(more, sets)
     return groups if more.isEmpty() else components(links.unionByName(more))
