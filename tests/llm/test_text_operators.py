@@ -58,6 +58,16 @@ def test_segments_leave_no_pair_out():
             assert 0 <= tolerant <= count and count + tolerant > most
 
 
+def test_a_common_passage_makes_no_candidates(spark, monkeypatch):
+    """Texts of which half is the same passage are not similar enough, so they are not compared one with another."""
+    passage, compared, verified = _text(2, 60), [], near_duplicates._verified
+    rows = [(n, f"{_text(100 + n // 2, 60)} {passage}{' end' * (n % 2)}") for n in range(80)]
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, sets: compared.append(pairs.count()) or verified(pairs, sets))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {n: n // 2 * 2 for n in range(80)}
+    assert sum(compared) < 400  # of 3,160 pairs
+
+
 def _without_repeats(rows):
     seen, result = set(), {}
     for doc_id, text in sorted((d, (t or "").encode()) for d, t in dict(r for r in rows if r[0] is not None).items()):
