@@ -39,7 +39,7 @@ BUCKET_DOCUMENTS, GATHERED = 8000, 1_000_000
 #: Shingles in a segment, on average over the largest sets of a band.
 SEGMENT_SHINGLES = 2
 #: Words of 64 cells in which two sets are compared before they become a candidate.
-PARITY_WORDS = 8
+PARITY_WORDS = 16
 PARITIES = [f"parity_{k}" for k in range(PARITY_WORDS)]
 #: Cells in which the holders of parts are counted: 16 MB, whatever the input. They lie in blocks that are added up one by one.
 CELLS, BLOCK = 1 << 24, 1 << 16
@@ -200,7 +200,11 @@ def _holders(sets: DataFrame, plan: dict[int, tuple[int, int]]) -> Broadcast:
 
 
 def _index(sets: DataFrame, plan: dict[int, tuple[int, int]]) -> DataFrame:
-    """Entries of all sets: the rarest parts of each, without those that it holds alone."""
+    """Entries of all sets: the rarest parts of each, without those that it holds alone.
+
+    ``common`` tells how widely a set's parts are held. Among copies with
+    changes it is highest for the text that they have in common.
+    """
     holders = _holders(sets, plan)
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,12 +218,12 @@ def _index(sets: DataFrame, plan: dict[int, tuple[int, int]]) -> DataFrame:
                 most = (size + largest) * (100 - PERCENT) // (100 + PERCENT)
                 often = scaled[parts % np.uint64(CELLS)]
                 rare = np.lexsort((parts, often))[:min(count - spare, most + 1)]
-                kept.append((key, size, parts[rare[often[rare] > LOG_FACTOR]].view(np.int64)))
+                kept.append((key, size, int(100 * often.mean()), parts[rare[often[rare] > LOG_FACTOR]].view(np.int64)))
             if kept:
-                repeat = lambda k: np.repeat([x[k] for x in kept], [len(x[2]) for x in kept])
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, [np.concatenate([x[2] for x in kept]), repeat(0), repeat(1)])), ["entry", "key", "size"])
+                repeat = lambda k: np.repeat([x[k] for x in kept], [len(x[3]) for x in kept])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, [np.concatenate([x[3] for x in kept]), *map(repeat, range(3))])), ["entry", "key", "size", "common"])
 
-    return sets.select("key", "shingles").mapInArrow(indexed, "entry long, key long, size long")
+    return sets.select("key", "shingles").mapInArrow(indexed, "entry long, key long, size long, common long")
 
 
 def _histogram(own: np.ndarray) -> bytes:
@@ -267,23 +271,27 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     side = lambda key, column, *more: sets.select(F.col("key").alias(key), F.col(column).alias("left" if key == "a" else "right"), *more)
     plausible = (pairs.join(side("a", "histogram", F.col("size").alias("size_a")), "a").join(side("b", "histogram", F.col("size").alias("size_b")), "b")
                  .mapInArrow(_plausible, "a long, b long"))
+    plausible = stored(plausible, "plausible-pairs")  # of known size: the sets are not shuffled for a few pairs
     return cut_lineage(plausible.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").mapInArrow(_similar, "a long, b long"))
 
 
 def _groups(sets: DataFrame) -> DataFrame:
     """Connected components of the similar sets.
 
-    Sets that share an index entry are first compared with the smallest key
-    among them only, which joins large groups of copies at once. After that,
-    all pairs that share an entry and are still unconnected are compared, but
-    for those that differ in too many cells.
+    Entries with the same holders bring the same sets together, so one of them
+    is kept. Sets that share an entry are first compared with only one among
+    them, whose parts are held most widely. Nearly all changed copies of a text
+    are similar to that one, which joins large groups at once. After that, all
+    pairs that share an entry and are still unconnected are compared, but for
+    those that differ in too many cells.
     """
     counts = dict(sets.groupBy("band").count().collect())
     plan = {b: segments(b, counts.get(b, 0) + counts.get(b - 1, 0)) for b in counts}
-    entries = _index(sets, plan).repartition("entry")  # one shuffle for both uses
+    entries = _index(sets, plan).filter("entry is not null").repartition("entry")  # one shuffle for both uses
     near = lambda a, b: (F.greatest(a, b) * PERCENT <= F.least(a, b) * 100)
-    first = (entries.groupBy("entry").agg(F.min(F.struct("key", "size")).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").select("entry", "first"))
+    held = [F.bit_xor(F.xxhash64("key", F.lit(k))).alias(f"held_{k}") for k in range(2)]
+    first = (entries.groupBy("entry").agg(F.max_by(F.struct("key", "size"), F.struct("common", "key")).alias("first"), F.count("*").alias("n"), *held)
+             .filter("n > 1").groupBy("held_0", "held_1").agg(F.min(F.struct("entry", "first")).alias("kept")).select("kept.*"))
     shared = stored(entries.join(first, "entry"), "shared-entries")
     pairs = cut_lineage(shared.filter((F.col("key") != F.col("first.key")) & near(F.col("size"), F.col("first.size")))
                         .select(F.greatest("key", "first.key").alias("a"), F.least("key", "first.key").alias("b")).distinct())
@@ -291,7 +299,7 @@ def _groups(sets: DataFrame) -> DataFrame:
     groups = components(links)
     parities = sets.select("key", "shingles").mapInArrow(_parities, ", ".join(["key long", *[f"{p} long" for p in PARITIES]]))
     known = cut_lineage(parities.join(groups, F.col("key") == F.col("node"), "left").select("key", F.coalesce("component", "key").alias("component"), *PARITIES))
-    left = shared.drop("first").join(known, "key").select("entry", "key", "size", "component", *PARITIES)
+    left = shared.join(known, "key").select("entry", "key", "size", "component", *PARITIES)
     mixed = left.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("entry")
     left = left.join(mixed, "entry")
     right = left.select("entry", *[F.col(c).alias(f"{c}_b") for c in left.columns[1:]])

@@ -68,6 +68,22 @@ def test_a_common_passage_makes_no_candidates(spark, monkeypatch):
     assert sum(compared) < 400  # of 3,160 pairs
 
 
+def test_changed_copies_are_compared_with_their_common_text(spark, monkeypatch):
+    """A large group of changed copies is linked by comparing each with the text they come from, not with one another."""
+    base, compared, verified = _text(4, 300).split(), [], near_duplicates._verified
+
+    def changed(n):
+        pick = random.Random(n)
+        places = set(pick.sample(range(300), n % 8))
+        return " ".join(f"new{n}x{k}" if k in places else word for k, word in enumerate(base))
+
+    rows = [(n, changed(n)) for n in range(160)]
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, sets: compared.append(pairs.count()) or verified(pairs, sets))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert compared[1:] == [0]  # no pair is left for the comparison of all that are apart
+
+
 def _without_repeats(rows):
     seen, result = set(), {}
     for doc_id, text in sorted((d, (t or "").encode()) for d, t in dict(r for r in rows if r[0] is not None).items()):
