@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -104,6 +107,23 @@ def test_folds_keep_every_row_across_many_buckets(spark):
     assert all(got[i] is None for i, s, _ in rows if s == "test")
 
 
+def test_terms_are_counted_inside_their_row(spark):
+    texts = {"a": "it was good it was good", "b": "x", "c": "", "d": None, "e": "zz Öl zz ab"}
+    docs = spark.createDataFrame(list(texts.items()), "id string, text string")
+    packed = FT.packed_counts(docs, ["id"], 2, unique=True)
+    # Grouping by term would keep the terms of a whole partition in memory.
+    assert "Aggregate" not in packed._jdf.queryExecution().executedPlan().toString()
+    got = {r["id"]: {t["term"]: t["tf"] for t in r["terms"] or []} for r in packed.collect()}
+    words = {k: [w for w in (t or "").split() if len(w) > 1] for k, t in texts.items()}
+    assert got == {k: Counter(w + [" ".join(p) for p in pairwise(w)]) for k, w in words.items()}
+
+
+def test_rows_with_one_key_are_counted_as_one_document(spark):
+    docs = spark.createDataFrame([("a", "good film"), ("a", "good end"), (None, "good"), (None, "good")], "id string, text string")
+    got = {(r["id"], r["term"]): r["tf"] for r in FT.term_counts(docs, ["id"], 2).collect()}
+    assert got == {("a", "good"): 2, ("a", "film"): 1, ("a", "end"): 1, ("a", "good film"): 1, ("a", "good end"): 1, (None, "good"): 2}
+
+
 @pytest.fixture(scope="module")
 def toy(spark):
     rows = [(f"d{i:02d}", "train", label, text) for i, (text, label) in enumerate(labelled_texts())]
