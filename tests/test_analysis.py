@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,7 +69,9 @@ def test_cross_validation_of_whole_pipelines_finds_the_scores_of_the_search(spar
     assert sum(r["selected"] for r in found) == 1
 
 
-def test_objectives_of_the_linear_models(spark, sf0001):
+def test_objectives_of_the_linear_models(spark, sf0001, monkeypatch):
+    started, fit = Barrier(6, timeout=120), AN.fit_linear  # no fit goes on before all six have begun
+    monkeypatch.setattr(AN, "fit_linear", lambda *args: (started.wait(), fit(*args))[1])
     rows = {(r["model"], r["loss"], r["penalised_intercept"]): r for r in jobs.linear_objectives(spark, sf0001).collect()}
     assert len(rows) == 6
     # The run's own models have a free intercept, and the SVM the plain hinge loss.
